@@ -4,14 +4,22 @@ Texts are lower-cased, runs of characters other than Unicode letters and
 digits become one space, and the trimmed result is padded with one space at
 each end.  Two texts' similarity is the cosine of their trigram count
 vectors.  The search is an exact sparse dot product written as a join on the
-trigram: each side is exploded to (text, trigram, count) rows, the rows are
-joined on the trigram, and the products are summed per text pair.  Pairs that
-share no trigram never meet and score 0; no cross join is formed.  Only
+trigram for short reference lists (keywords): each side is exploded to
+(text, trigram, count) rows, joined on the trigram, and the products are
+summed per text pair.  Pairs that share no trigram never meet and score 0; no
+cross join is formed.  Against a terminology, where almost every text shares
+some trigram with almost every label, the same dot products are computed
+inside tasks from a broadcast trigram index (``nearest_labels``).  Only
 distinct normal forms are scored, then results are joined back.
 """
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,6 +72,81 @@ def with_form(df: DataFrame, text_col: str) -> DataFrame:
     return df.withColumn("form", trigram_form(F.col(text_col)))
 
 
+class LabelIndex:
+    """Trigram postings of a bounded label list (a terminology), for exact
+    nearest-label search inside tasks.
+
+    Labels are ordered by code, so the first label reaching the best rounded
+    score has the smallest code.  Postings are kept per trigram (label ids
+    and counts); a text's dot products with every label are one vectorised
+    gather and ``bincount`` over the postings of its trigrams.
+    """
+
+    def __init__(self, codes, forms):
+        order = sorted(range(len(codes)), key=lambda i: codes[i])
+        self.codes = [codes[i] for i in order]
+        vocab: dict[str, int] = {}
+        post: list[tuple[int, int, int]] = []
+        norms = np.zeros(len(order))
+        for j, i in enumerate(order):
+            counts = _trigram_counter(forms[i])
+            norms[j] = math.sqrt(sum(c * c for c in counts.values()))
+            for tri, c in counts.items():
+                post.append((vocab.setdefault(tri, len(vocab)), j, c))
+        post.sort()
+        tids = np.array([p[0] for p in post], dtype=np.int64)
+        self.vocab = vocab
+        self.indptr = np.searchsorted(tids, np.arange(len(vocab) + 1)).astype(np.int64)
+        self.labels = np.array([p[1] for p in post], dtype=np.int64)
+        self.counts = np.array([p[2] for p in post], dtype=np.float64)
+        self.norms = norms
+
+    def best(self, form: str):
+        """(score, code) of the most similar label; (0.0, None) when no
+        label shares a trigram."""
+        counts = _trigram_counter(form)
+        ids, weights = [], []
+        for tri, c in counts.items():
+            t = self.vocab.get(tri)
+            if t is not None:
+                ids.append(t)
+                weights.append(c)
+        if not ids:
+            return 0.0, None
+        ids = np.array(ids, dtype=np.int64)
+        starts, ends = self.indptr[ids], self.indptr[ids + 1]
+        lengths = ends - starts
+        offsets = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        dots = np.bincount(self.labels[offsets],
+                           weights=self.counts[offsets] * np.repeat(np.array(weights, float), lengths),
+                           minlength=len(self.codes))
+        norm = math.sqrt(sum(c * c for c in counts.values()))
+        scores = dots / (norm * self.norms)
+        best = int(np.argmax(np.round(scores, SCORE_DECIMALS)))
+        return float(scores.max()), self.codes[best]
+
+
+def _trigram_counter(form: str) -> Counter:
+    return Counter(form[i:i + 3] for i in range(len(form) - 2))
+
+
+MAX_INDEXED_LABELS = 1_000_000
+
+
+def build_label_index(labels: DataFrame, label_col: str, code_col: str,
+                      max_labels: int = MAX_INDEXED_LABELS) -> LabelIndex:
+    """Collect a terminology's (code, trigram form) pairs, after checking
+    that it is within ``max_labels`` rows, and index them."""
+    prepared = (labels.filter(F.col(label_col).isNotNull())
+                      .select(F.col(code_col).alias("code"),
+                              trigram_form(F.col(label_col)).alias("form")).distinct())
+    n = prepared.count()
+    if n > max_labels:
+        raise ValueError(f"terminology has {n} labels; the in-task index holds {max_labels}")
+    rows = prepared.collect()
+    return LabelIndex([r.code for r in rows], [r.form for r in rows])
+
+
 def nearest_labels(texts: DataFrame, text_col: str, labels: DataFrame, label_col: str,
                    code_col: str, threshold: float = 0.7,
                    unknown: str = "UNKNOWN") -> DataFrame:
@@ -73,30 +156,32 @@ def nearest_labels(texts: DataFrame, text_col: str, labels: DataFrame, label_col
     label shares a trigram); the code is that of the best label, the smallest
     code on a tie of scores rounded to 6 places, when the rounded score
     exceeds ``threshold``, else ``unknown``.
+
+    Texts are reduced to distinct trigram forms by Spark; the forms are
+    scored in Arrow batches against the broadcast label index (an exact
+    sparse dot product with every label), and the result is joined back.
     """
-    distinct_texts = texts.select(F.col(text_col).alias("text")).filter(
-        F.col("text").isNotNull()).distinct()
-    forms = with_form(distinct_texts, "text")
-    left = forms.select("form").distinct().withColumnRenamed("form", "lform") \
-                .withColumn("form", F.col("lform"))
-    right = (labels.filter(F.col(label_col).isNotNull())
-                   .select(F.col(code_col).alias("code"), F.col(label_col).alias("label"))
-                   .distinct()
-                   .withColumn("form", trigram_form(F.col("label")))
-                   .withColumn("rid", F.concat_ws("\u0001", "code", "label")))
-    scores = pair_scores(left, "lform", right.select("rid", "form"), "rid")
-    scores = scores.join(right.select("rid", "code"), "rid")
+    spark = texts.sparkSession
+    index = spark.sparkContext.broadcast(build_label_index(labels, label_col, code_col))
+    distinct_texts = (texts.select(F.col(text_col).alias("text"))
+                      .filter(F.col("text").isNotNull()).distinct()
+                      .withColumn("form", trigram_form(F.col("text"))))
+    forms = distinct_texts.select("form").distinct()
+
+    def score(batches):
+        idx = index.value
+        for pdf in batches:
+            best = [idx.best(f) for f in pdf["form"]]
+            yield pd.DataFrame({"form": pdf["form"],
+                                "score": [b[0] for b in best],
+                                "best_code": [b[1] for b in best]})
+
+    scored = forms.mapInPandas(score, "form string, score double, best_code string")
     rounded = F.round("score", SCORE_DECIMALS)
-    best = scores.groupBy("lform").agg(
-        F.max("score").alias("score"),
-        F.min_by("code", F.struct((-rounded).alias("neg"), F.col("code"))).alias("best_code"))
-    coded = forms.join(best, forms["form"] == best["lform"], "left")
-    score = F.coalesce(F.col("score"), F.lit(0.0))
-    return coded.select(
-        F.col("text"),
-        F.when(F.round(score, SCORE_DECIMALS) > threshold, F.col("best_code"))
-         .otherwise(F.lit(unknown)).alias("code"),
-        score.alias("score"))
+    return distinct_texts.join(scored, "form").select(
+        "text",
+        F.when(rounded > threshold, F.col("best_code")).otherwise(F.lit(unknown)).alias("code"),
+        "score")
 
 
 def table_keyword_scores(tables: DataFrame, columns: DataFrame, keywords) -> DataFrame:
