@@ -4,6 +4,11 @@ import sys
 import pytest
 
 sys.path.insert(0, os.path.dirname(__file__))
+# Python workers import test helpers (encoders defined in tests) by module name.
+_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    p for p in (os.path.dirname(os.path.abspath(__file__)), _ROOT,
+                os.environ.get("PYTHONPATH", "")) if p)
 
 # Folder holding sf0.001, sf0.01, sf0.1 and odd; it must be given.
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
