@@ -251,7 +251,7 @@ SOURCE_STATUS_SQL = """
 WITH s AS (SELECT source_name FROM source_tables UNION SELECT source_name FROM ingest_runs),
      a AS (SELECT source_name, count(*) AS attempts,
                   count(*) FILTER (WHERE lower(status) = 'failed') AS failed_attempts,
-                  arg_min(error, (started_at, attempt_id)) FILTER (WHERE lower(status) = 'failed') AS first_error
+                  arg_min_null(error, (started_at, attempt_id)) FILTER (WHERE lower(status) = 'failed') AS first_error
            FROM ingest_runs GROUP BY 1)
 SELECT s.source_name, coalesce(a.attempts, 0)::BIGINT AS attempts,
        coalesce(a.failed_attempts, 0)::BIGINT AS failed_attempts,

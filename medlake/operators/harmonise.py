@@ -204,7 +204,7 @@ def read_terminology_csv(spark, path: str) -> DataFrame:
 
 def build_pivot(patients: DataFrame, evaluations: DataFrame, appointments: DataFrame,
                 registrations: DataFrame, pregnancies: DataFrame, terms: DataFrame,
-                ward_policy: str = "first") -> DataFrame:
+                ward_policy: str = "first", hot_rows: int = joins.HOT_ROWS) -> DataFrame:
     """The wide patient table.
 
     Per patient record (latest versions): left-join evaluations,
@@ -239,7 +239,7 @@ def build_pivot(patients: DataFrame, evaluations: DataFrame, appointments: DataF
                                       "birth_weight", "birth_height"]).select(
         F.col("patient_id").cast("string").alias("_key"), "gravida", "abortions", "stillbirths",
         "birth_weight", "birth_height")
-    wide = joins.chain(p, [e, a, r, g], "_key", how="left")
+    wide = joins.chain(p, [e, a, r, g], "_key", how="left", hot_rows=hot_rows)
     if ward_policy == "first":
         ward = F.col("_eval_ward")
     elif ward_policy == "coalesce":

@@ -1,48 +1,87 @@
 """Patient joins that survive a hot key.
 
-A placeholder patient (walk-ins) can own a large share of all evaluations.
-Spark can split a skewed partition of the preserved side of an outer join,
-but never of the other side.  So an outer join is written as an inner join
-(both sides splittable by adaptive skew handling) plus the unmatched rows,
-found with anti joins against the *distinct keys* of the other side, which
-partial aggregation keeps small.  The result is the same multiset of rows as
-the plain outer join, including rows whose key is null.
+A placeholder patient (walk-ins) can own a large share of all evaluations,
+and every join here is on the patient key, so that key's rows would all meet
+in one task.  The N-way join is therefore written as a chain of inner joins
+on (key, salt):
+
+* keys a side lacks get one all-null padding row, which turns outer-join
+  semantics into inner joins (a key's rows are the product over sides of
+  ``max(rows, 1)``, exactly as a chain of left or full outer joins);
+* keys holding more than ``hot_rows`` rows of the salted (largest) side are
+  hot: that side's rows of a hot key are spread over ``buckets`` salts by a
+  hash of the row, and the other sides' rows of that key are copied to every
+  salt.  Other keys keep salt 0.
+
+Consecutive joins on the same (key, salt) stay co-partitioned, so only each
+new side is shuffled, and a hot key's work is split ``buckets`` ways.  Rows
+with a null key match nothing and are added back as rows of their own.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _keys(df: DataFrame, key: str) -> DataFrame:
-    return df.select(key).filter(F.col(key).isNotNull()).distinct()
-
-
-def left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """``left`` left-outer-joined to ``right`` on ``key`` (skew-safe)."""
-    matched = left.join(right, key, "inner")
-    unmatched = left.join(_keys(right, key), key, "left_anti")
-    return matched.unionByName(unmatched, allowMissingColumns=True)
+HOT_ROWS = 10_000
+SALT_BUCKETS = 32
+MAX_BROADCAST_HOT_KEYS = 2_000_000
 
 
-def full_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """``left`` full-outer-joined to ``right`` on ``key`` (skew-safe); the
-    key column is the matching key, null for null-keyed rows."""
-    matched = left.join(right, key, "inner")
-    only_left = left.join(_keys(right, key), key, "left_anti")
-    only_right = right.join(_keys(left, key), key, "left_anti")
-    return (matched.unionByName(only_left, allowMissingColumns=True)
-                   .unionByName(only_right, allowMissingColumns=True))
+def _distinct_keys(df: DataFrame, key: str) -> DataFrame:
+    return df.select(key).filter(F.col(key).isNotNull()).distinct()
 
 
-def chain(base: DataFrame, others, key: str, how: str = "left") -> DataFrame:
-    """N-way join of ``others`` onto ``base`` in order; one-to-many matches
-    multiply rows."""
-    step = left_join if how == "left" else full_join
-    out = base
-    for other in others:
-        out = step(out, other, key)
+def hot_keys(df: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Keys with more than ``hot_rows`` rows (partial aggregation keeps the
+    counting cheap); broadcast when their number is proven small."""
+    hot = (df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+             .filter(F.col("_n") > hot_rows).select(key, F.lit(True).alias("_hot")))
+    return F.broadcast(hot) if hot.count() <= MAX_BROADCAST_HOT_KEYS else hot
+
+
+def chain(base: DataFrame, others, key: str, how: str = "left", salted: int = 1,
+          buckets: int = SALT_BUCKETS, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Join ``others`` onto ``base`` in order on ``key``.
+
+    ``how="left"`` keeps every base row (a chain of left outer joins);
+    ``how="full"`` keeps keys found in any side (a chain of full outer
+    joins).  One-to-many matches multiply rows.  ``salted`` is the index (0
+    for ``base``) of the side whose hot keys are split.
+    """
+    if how not in ("left", "full"):
+        raise ValueError("how is 'left' or 'full'")
+    sides = [base] + list(others)
+    hot = hot_keys(sides[salted], key, hot_rows)
+    with_key = [s.filter(F.col(key).isNotNull()) for s in sides]
+    if how == "left":
+        keys = _distinct_keys(sides[0], key)
+    else:
+        keys = reduce(DataFrame.unionByName, [s.select(key) for s in with_key]).distinct()
+    prepared = []
+    for i, side in enumerate(with_key):
+        if not (how == "left" and i == 0):
+            missing = keys.join(_distinct_keys(side, key), key, "left_anti")
+            side = side.unionByName(missing, allowMissingColumns=True)
+        side = side.join(hot, key, "left")
+        is_hot = F.coalesce(F.col("_hot"), F.lit(False))
+        if i == salted:
+            salt = F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in side.columns]),
+                                         F.lit(buckets))).otherwise(F.lit(0).cast("long"))
+        else:
+            salt = F.explode(F.when(is_hot, F.sequence(F.lit(0).cast("long"),
+                                                       F.lit(buckets - 1).cast("long")))
+                              .otherwise(F.array(F.lit(0).cast("long"))))
+        prepared.append(side.withColumn("_salt", salt).drop("_hot"))
+    out = prepared[0]
+    for side in prepared[1:]:
+        out = out.join(side, [key, "_salt"], "inner")
+    out = out.drop("_salt")
+    nulls = [sides[0]] if how == "left" else sides
+    for side in nulls:
+        out = out.unionByName(side.filter(F.col(key).isNull()), allowMissingColumns=True)
     return out
 
 

@@ -54,7 +54,8 @@ def _record_ids(spark, lake_dir, table, alias):
         F.col("patient_id").cast("string").alias("patient_id"), F.col("id").alias(alias))
 
 
-def patient_left_join(spark: SparkSession, lake_dir: str) -> DataFrame:
+def patient_left_join(spark: SparkSession, lake_dir: str,
+                      hot_rows: int = joins.HOT_ROWS) -> DataFrame:
     """Patients with their evaluations, appointments, admissions and pregnancies."""
     base = latest_versions(_t(spark, lake_dir, "patient"), []).select(
         F.col("id").cast("string").alias("patient_id"))
@@ -62,18 +63,19 @@ def patient_left_join(spark: SparkSession, lake_dir: str) -> DataFrame:
               _record_ids(spark, lake_dir, "appointment", "appointment_id"),
               _record_ids(spark, lake_dir, "inpatient_registration", "registration_id"),
               _record_ids(spark, lake_dir, "patient_pregnancy", "pregnancy_id")]
-    return joins.chain(base, others, "patient_id", how="left").select(
+    return joins.chain(base, others, "patient_id", how="left", hot_rows=hot_rows).select(
         "patient_id", "evaluation_id", "appointment_id", "registration_id", "pregnancy_id")
 
 
-def patient_full_outer_join(spark: SparkSession, lake_dir: str) -> DataFrame:
+def patient_full_outer_join(spark: SparkSession, lake_dir: str,
+                            hot_rows: int = joins.HOT_ROWS) -> DataFrame:
     """Patients found in any of patient, evaluation, appointment, admission."""
     base = latest_versions(_t(spark, lake_dir, "patient"), []).select(
         F.col("id").cast("string").alias("patient_id"), F.col("id").alias("patient_record_id"))
     others = [_record_ids(spark, lake_dir, "patient_evaluation", "evaluation_id"),
               _record_ids(spark, lake_dir, "appointment", "appointment_id"),
               _record_ids(spark, lake_dir, "inpatient_registration", "registration_id")]
-    return joins.chain(base, others, "patient_id", how="full").select(
+    return joins.chain(base, others, "patient_id", how="full", hot_rows=hot_rows).select(
         "patient_id", "patient_record_id", "evaluation_id", "appointment_id", "registration_id")
 
 
@@ -152,17 +154,18 @@ def select_tables_by_trigram_similarity(spark: SparkSession, lake_dir: str,
         CLINICAL_KEYWORDS, threshold)
 
 
-def _pivot(spark, lake_dir, ward_policy):
+def _pivot(spark, lake_dir, ward_policy, hot_rows=joins.HOT_ROWS):
     return harmonise.build_pivot(
         _t(spark, lake_dir, "patient"), _t(spark, lake_dir, "patient_evaluation"),
         _t(spark, lake_dir, "appointment"), _t(spark, lake_dir, "inpatient_registration"),
         _t(spark, lake_dir, "patient_pregnancy"), _t(spark, lake_dir, "icd10_terms"),
-        ward_policy=ward_policy)
+        ward_policy=ward_policy, hot_rows=hot_rows)
 
 
-def build_pivot_table(spark: SparkSession, lake_dir: str) -> DataFrame:
+def build_pivot_table(spark: SparkSession, lake_dir: str,
+                      hot_rows: int = joins.HOT_ROWS) -> DataFrame:
     """The wide patient table (ward from the evaluation)."""
-    return _pivot(spark, lake_dir, "first")
+    return _pivot(spark, lake_dir, "first", hot_rows)
 
 
 def build_pivot_table_coalesce(spark: SparkSession, lake_dir: str) -> DataFrame:

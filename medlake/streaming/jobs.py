@@ -112,25 +112,27 @@ def _record_deltas(key, batches: Iterator[pd.DataFrame], state):
     """Per record: keep its latest (write_date, month, ward) in state and emit
     -1 for the group it left and +1 for the group it joined when a newer
     version arrives; older or repeated versions emit nothing."""
-    kind = key[0]
     best = None
     for pdf in batches:
         if len(pdf):
-            top = pdf.loc[pdf["write_date"].idxmax()]
-            if best is None or top["write_date"] > best["write_date"]:
-                best = top
+            i = int(pdf["write_date"].values.argmax())
+            wd = pdf["write_date"].values[i]
+            if best is None or wd > best[0]:
+                best = (wd, pdf["month"].values[i], pdf["ward_name"].values[i])
     if best is None:
         return
-    rows = []
+    wd, month, ward = pd.Timestamp(best[0]), best[1], best[2]
+    month = None if pd.isna(month) else pd.Timestamp(month)
+    ward = None if ward is None or (isinstance(ward, float) and pd.isna(ward)) else ward
+    kind = key[0]
     if state.exists:
         old_wd, old_month, old_ward = state.get
-        if pd.Timestamp(old_wd) >= pd.Timestamp(best["write_date"]):
+        if pd.Timestamp(old_wd) >= wd:
             return
-        rows.append((kind, old_month, old_ward, -1))
-    month = None if pd.isna(best["month"]) else best["month"]
-    ward = None if pd.isna(best["ward_name"]) else best["ward_name"]
-    rows.append((kind, month, ward, 1))
-    state.update((best["write_date"], month, ward))
+        rows = [(kind, old_month, old_ward, -1), (kind, month, ward, 1)]
+    else:
+        rows = [(kind, month, ward, 1)]
+    state.update((wd, month, ward))
     yield pd.DataFrame(rows, columns=["kind", "month", "ward_name", "delta"])
 
 
