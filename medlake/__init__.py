@@ -8,4 +8,13 @@ dashboard datasets.  Every operator is a function from DataFrames to
 DataFrames so that Catalyst plans, prunes and distributes the work.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions that run in Python workers (Arrow-batched scoring, workbook
+# decoding, streaming state) are shipped with the task by value, so executors
+# need pandas, numpy and pyarrow but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

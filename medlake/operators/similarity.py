@@ -79,12 +79,12 @@ class LabelIndex:
     Labels are ordered by code, so the first label reaching the best rounded
     score has the smallest code.  Postings are kept per trigram (label ids
     and counts); a text's dot products with every label are one vectorised
-    gather and ``bincount`` over the postings of its trigrams.
+    gather and ``bincount`` over the postings of its trigrams.  The index is
+    plain data (dict and arrays) so it can be broadcast as is.
     """
 
     def __init__(self, codes, forms):
         order = sorted(range(len(codes)), key=lambda i: codes[i])
-        self.codes = [codes[i] for i in order]
         vocab: dict[str, int] = {}
         post: list[tuple[int, int, int]] = []
         norms = np.zeros(len(order))
@@ -95,35 +95,40 @@ class LabelIndex:
                 post.append((vocab.setdefault(tri, len(vocab)), j, c))
         post.sort()
         tids = np.array([p[0] for p in post], dtype=np.int64)
-        self.vocab = vocab
-        self.indptr = np.searchsorted(tids, np.arange(len(vocab) + 1)).astype(np.int64)
-        self.labels = np.array([p[1] for p in post], dtype=np.int64)
-        self.counts = np.array([p[2] for p in post], dtype=np.float64)
-        self.norms = norms
-
-    def best(self, form: str):
-        """(score, code) of the most similar label; (0.0, None) when no
-        label shares a trigram."""
-        counts = _trigram_counter(form)
-        ids, weights = [], []
-        for tri, c in counts.items():
-            t = self.vocab.get(tri)
-            if t is not None:
-                ids.append(t)
-                weights.append(c)
-        if not ids:
-            return 0.0, None
-        ids = np.array(ids, dtype=np.int64)
-        starts, ends = self.indptr[ids], self.indptr[ids + 1]
-        lengths = ends - starts
-        offsets = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-        dots = np.bincount(self.labels[offsets],
-                           weights=self.counts[offsets] * np.repeat(np.array(weights, float), lengths),
-                           minlength=len(self.codes))
-        norm = math.sqrt(sum(c * c for c in counts.values()))
-        scores = dots / (norm * self.norms)
-        best = int(np.argmax(np.round(scores, SCORE_DECIMALS)))
-        return float(scores.max()), self.codes[best]
+        self.data = {
+            "codes": [codes[i] for i in order],
+            "vocab": vocab,
+            "indptr": np.searchsorted(tids, np.arange(len(vocab) + 1)).astype(np.int64),
+            "labels": np.array([p[1] for p in post], dtype=np.int64),
+            "counts": np.array([p[2] for p in post], dtype=np.float64),
+            "norms": norms,
+        }
+
+
+def best_label(index: dict, form: str):
+    """(score, code) of the label most similar to ``form``; (0.0, None)
+    when no label shares a trigram."""
+    counts = _trigram_counter(form)
+    vocab = index["vocab"]
+    ids, weights = [], []
+    for tri, c in counts.items():
+        t = vocab.get(tri)
+        if t is not None:
+            ids.append(t)
+            weights.append(c)
+    if not ids:
+        return 0.0, None
+    ids = np.array(ids, dtype=np.int64)
+    starts = index["indptr"][ids]
+    lengths = index["indptr"][ids + 1] - starts
+    offsets = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+    dots = np.bincount(index["labels"][offsets],
+                       weights=index["counts"][offsets] * np.repeat(np.array(weights, float), lengths),
+                       minlength=len(index["codes"]))
+    norm = math.sqrt(sum(c * c for c in counts.values()))
+    scores = dots / (norm * index["norms"])
+    best = int(np.argmax(np.round(scores, SCORE_DECIMALS)))
+    return float(scores.max()), index["codes"][best]
 
 
 def _trigram_counter(form: str) -> Counter:
@@ -162,7 +167,7 @@ def nearest_labels(texts: DataFrame, text_col: str, labels: DataFrame, label_col
     sparse dot product with every label), and the result is joined back.
     """
     spark = texts.sparkSession
-    index = spark.sparkContext.broadcast(build_label_index(labels, label_col, code_col))
+    index = spark.sparkContext.broadcast(build_label_index(labels, label_col, code_col).data)
     distinct_texts = (texts.select(F.col(text_col).alias("text"))
                       .filter(F.col("text").isNotNull()).distinct()
                       .withColumn("form", trigram_form(F.col("text"))))
@@ -171,7 +176,7 @@ def nearest_labels(texts: DataFrame, text_col: str, labels: DataFrame, label_col
     def score(batches):
         idx = index.value
         for pdf in batches:
-            best = [idx.best(f) for f in pdf["form"]]
+            best = [best_label(idx, f) for f in pdf["form"]]
             yield pd.DataFrame({"form": pdf["form"],
                                 "score": [b[0] for b in best],
                                 "best_code": [b[1] for b in best]})

@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from medlake.operators import dashboard, reports
 from medlake.operators.versions import latest_versions
@@ -103,37 +99,34 @@ def current_points(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ------------------------------------------------------ activity stream
 
-DELTA_SCHEMA = "kind string, month timestamp, ward_name string, delta long"
-STATE_SCHEMA = "write_date timestamp_ntz, month timestamp, ward_name string"
 COUNTS_SCHEMA = "kind string, month timestamp, ward_name string, n long"
 
 
-def _record_deltas(key, batches: Iterator[pd.DataFrame], state):
-    """Per record: keep its latest (write_date, month, ward) in state and emit
-    -1 for the group it left and +1 for the group it joined when a newer
-    version arrives; older or repeated versions emit nothing."""
-    best = None
-    for pdf in batches:
-        if len(pdf):
-            i = int(pdf["write_date"].values.argmax())
-            wd = pdf["write_date"].values[i]
-            if best is None or wd > best[0]:
-                best = (wd, pdf["month"].values[i], pdf["ward_name"].values[i])
-    if best is None:
-        return
-    wd, month, ward = pd.Timestamp(best[0]), best[1], best[2]
-    month = None if pd.isna(month) else pd.Timestamp(month)
-    ward = None if ward is None or (isinstance(ward, float) and pd.isna(ward)) else ward
-    kind = key[0]
-    if state.exists:
-        old_wd, old_month, old_ward = state.get
-        if pd.Timestamp(old_wd) >= wd:
-            return
-        rows = [(kind, old_month, old_ward, -1), (kind, month, ward, 1)]
-    else:
-        rows = [(kind, month, ward, 1)]
-    state.update((wd, month, ward))
-    yield pd.DataFrame(rows, columns=["kind", "month", "ward_name", "delta"])
+def _count_changes(records: DataFrame) -> DataFrame:
+    """(kind, month, ward_name, n) count changes of the records touched in a
+    micro-batch.  Each record carries all its versions seen so far, each with
+    the time of the micro-batch it arrived in; versions older than the
+    current batch give the record's latest version before the batch, all
+    versions its latest version now.  A record whose latest version changed
+    leaves its old group (-1) and joins its new one (+1)."""
+    fields = lambda v: F.struct(v["write_date"].alias("w"), v["month"].alias("m"),
+                                v["ward_name"].alias("g"))
+    now = F.array_max(F.transform("versions", lambda v: v["arrived"]))
+    before = F.filter("versions", lambda v: v["arrived"] < now)
+    latest_before = F.array_max(F.transform(before, fields))
+    latest_now = F.array_max(F.transform("versions", fields))
+    r = records.select("kind", latest_before.alias("b"), latest_now.alias("a"))
+    moved = F.col("b").isNotNull() & (F.col("b.w") < F.col("a.w"))
+    new = F.col("b").isNull()
+    return (r.filter(new | moved)
+             .select("kind", F.inline(F.when(moved, F.array(
+                 F.struct(F.col("b.m").alias("month"), F.col("b.g").alias("ward_name"),
+                          F.lit(-1).cast("long").alias("n")),
+                 F.struct(F.col("a.m").alias("month"), F.col("a.g").alias("ward_name"),
+                          F.lit(1).cast("long").alias("n"))))
+                 .otherwise(F.array(F.struct(F.col("a.m").alias("month"),
+                                             F.col("a.g").alias("ward_name"),
+                                             F.lit(1).cast("long").alias("n")))))))
 
 
 def activity_stream(spark: SparkSession, evaluations_path: str, registrations_path: str,
@@ -141,26 +134,35 @@ def activity_stream(spark: SparkSession, evaluations_path: str, registrations_pa
                     available_now: bool = True):
     """Keep the monthly activity report current as raw rows stream in.
 
-    Record state (latest version per record) lives in Spark's state store,
-    keyed by record, so the work per batch grows with the batch, not the
-    table.  Count changes are added to per-side (month, ward) counts, and the
-    report is published after each batch."""
+    Record state lives in Spark's state store through a streaming
+    aggregation keyed by record: the set of its versions, each tagged with
+    the micro-batch time it arrived in (``current_timestamp`` is fixed per
+    micro-batch and kept in the offset log, so a replayed batch sees the
+    same value).  In update mode only records touched by a batch are
+    emitted; their count changes are added to per-side (month, ward) counts
+    and the report is published after each batch.  Work per batch grows
+    with the batch, not with the table, and everything runs in the JVM."""
     ev_schema = spark.read.parquet(evaluations_path).schema
     ir_schema = spark.read.parquet(registrations_path).schema
-    ev = read_stream(spark, evaluations_path, ev_schema, max_files_per_trigger).select(
-        F.lit("consultation").alias("kind"), "id", "write_date",
-        reports.month_of(F.col("date")).alias("month"), "ward_name")
-    ir = read_stream(spark, registrations_path, ir_schema, max_files_per_trigger).select(
-        F.lit("hospitalization").alias("kind"), "id", "write_date",
-        reports.month_of(F.col("admission_date")).alias("month"), "ward_name")
-    deltas = ev.unionByName(ir).groupBy("kind", "id").applyInPandasWithState(
-        _record_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+    def records(df, kind, ts):
+        return df.select(F.lit(kind).alias("kind"), "id", "write_date",
+                         reports.month_of(F.col(ts)).alias("month"), "ward_name")
+
+    ev = records(read_stream(spark, evaluations_path, ev_schema, max_files_per_trigger),
+                 "consultation", "date")
+    ir = records(read_stream(spark, registrations_path, ir_schema, max_files_per_trigger),
+                 "hospitalization", "admission_date")
+    versions = (ev.unionByName(ir).withColumn("arrived", F.current_timestamp())
+                .groupBy("kind", "id")
+                .agg(F.collect_set(F.struct("write_date", "month", "ward_name", "arrived"))
+                      .alias("versions")))
     counts_dir, report_dir = f"{out_dir}/counts", f"{out_dir}/report"
 
     def step(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         prev = previous_version(s, counts_dir, batch_id, COUNTS_SCHEMA)
-        counts = (prev.unionByName(batch.withColumnRenamed("delta", "n"))
+        counts = (prev.unionByName(_count_changes(batch))
                   .groupBy("kind", "month", "ward_name").agg(F.sum("n").alias("n"))
                   .filter(F.col("n") != 0))
         publish(counts, counts_dir, batch_id)
@@ -171,7 +173,8 @@ def activity_stream(spark: SparkSession, evaluations_path: str, registrations_pa
                                         side("hospitalization", "hospitalization_count")),
                 report_dir, batch_id)
 
-    return _run(deltas.writeStream.foreachBatch(step), f"{out_dir}/checkpoint", available_now)
+    writer = versions.writeStream.outputMode("update").foreachBatch(step)
+    return _run(writer, f"{out_dir}/checkpoint", available_now)
 
 
 def current_report(spark: SparkSession, out_dir: str) -> DataFrame:
