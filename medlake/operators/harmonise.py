@@ -76,10 +76,13 @@ def fhir_encounters(appointments: DataFrame, registrations: DataFrame,
     return amb.unionByName(inp)
 
 
-def code_diagnoses(evaluations: DataFrame, terms: DataFrame, threshold: float = 0.7) -> DataFrame:
+def code_diagnoses(evaluations: DataFrame, terms: DataFrame, threshold: float = 0.7,
+                   latest: bool = False) -> DataFrame:
     """(diagnosis, code, score) per distinct non-null free-text diagnosis,
-    coded by the lexically nearest terminology label (``lib_long``)."""
-    texts = latest_versions(evaluations, ["info_diagnosis"]).select("info_diagnosis")
+    coded by the lexically nearest terminology label (``lib_long``).
+    ``latest=True`` says the evaluations are already latest versions."""
+    texts = (evaluations if latest else latest_versions(evaluations, ["info_diagnosis"])) \
+        .select("info_diagnosis")
     labels = prepare_terminology(terms)
     return nearest_labels(texts, "info_diagnosis", labels, "label", "code", threshold) \
         .withColumnRenamed("text", "diagnosis")
@@ -87,10 +90,10 @@ def code_diagnoses(evaluations: DataFrame, terms: DataFrame, threshold: float =
 
 def fhir_conditions(evaluations: DataFrame, terms: DataFrame) -> DataFrame:
     """One Condition row per evaluation whose diagnosis has a letter or digit."""
-    e = latest_versions(evaluations, ["patient_id", "date", "info_diagnosis"]) \
-        .filter(F.col("info_diagnosis").rlike(r"[\p{L}\p{N}]"))
-    codes = code_diagnoses(evaluations, terms).select(
+    e = latest_versions(evaluations, ["patient_id", "date", "info_diagnosis"])
+    codes = code_diagnoses(e, terms, latest=True).select(
         F.col("diagnosis").alias("info_diagnosis"), "code")
+    e = e.filter(F.col("info_diagnosis").rlike(r"[\p{L}\p{N}]"))
     return e.join(codes, "info_diagnosis", "left").select(
         F.col("id").cast("string").alias("condition_id"),
         F.col("patient_id").cast("string").alias("patient_id"),
@@ -221,11 +224,11 @@ def build_pivot(patients: DataFrame, evaluations: DataFrame, appointments: DataF
     p = identity.dedupe(p)
     p = p.select(F.col("id").cast("string").alias("_key"),
                  identity.stable_key().alias("patient_id"), "name", "birth_date")
-    codes = code_diagnoses(evaluations, terms).select(
+    e = latest_versions(evaluations, ["patient_id", "date", "weight", "height", "bmi", "hb",
+                                      "hiv", "ward_name", "info_diagnosis"])
+    codes = code_diagnoses(e, terms, latest=True).select(
         F.col("diagnosis").alias("info_diagnosis"), F.col("code").alias("diagnosis_code"))
-    e = (latest_versions(evaluations, ["patient_id", "date", "weight", "height", "bmi", "hb",
-                                       "hiv", "ward_name", "info_diagnosis"])
-         .join(codes, "info_diagnosis", "left")
+    e = (e.join(codes, "info_diagnosis", "left")
          .select(F.col("patient_id").cast("string").alias("_key"), "date", "weight", "height",
                  "bmi", "hb", "hiv", F.col("ward_name").alias("_eval_ward"),
                  F.col("info_diagnosis").alias("diagnosis"), "diagnosis_code"))
@@ -384,3 +387,13 @@ LEFT JOIN g ON g.patient_id::VARCHAR = p.id::VARCHAR
 BUILD_PIVOT_TABLE_SQL = _PIVOT_BODY.replace("{ward}", "e.ward_name")
 BUILD_PIVOT_TABLE_COALESCE_SQL = _PIVOT_BODY.replace(
     "{ward}", "coalesce(e.ward_name, a.department_id::VARCHAR, r.ward_name)")
+
+PIVOT_MONTHLY_ACTIVITY_REPORT_SQL = f"""
+WITH p AS ({BUILD_PIVOT_TABLE_SQL}),
+     c AS (SELECT date_trunc('month', date) AS month, ward_name, count(*) AS n FROM p GROUP BY ALL),
+     h AS (SELECT date_trunc('month', admission_date) AS month, ward_name, count(*) AS n
+           FROM p GROUP BY ALL)
+SELECT coalesce(c.month, h.month) AS month, coalesce(c.ward_name, h.ward_name) AS ward_name,
+       coalesce(c.n, 0)::BIGINT AS consultation_count, coalesce(h.n, 0)::BIGINT AS hospitalization_count
+FROM c FULL OUTER JOIN h ON c.month = h.month AND c.ward_name = h.ward_name
+"""

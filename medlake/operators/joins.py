@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 HOT_ROWS = 10_000
 SALT_BUCKETS = 32
-MAX_BROADCAST_HOT_KEYS = 2_000_000
 
 
 def _distinct_keys(df: DataFrame, key: str) -> DataFrame:
@@ -35,11 +34,12 @@ def _distinct_keys(df: DataFrame, key: str) -> DataFrame:
 
 
 def hot_keys(df: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> DataFrame:
-    """Keys with more than ``hot_rows`` rows (partial aggregation keeps the
-    counting cheap); broadcast when their number is proven small."""
-    hot = (df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-             .filter(F.col("_n") > hot_rows).select(key, F.lit(True).alias("_hot")))
-    return F.broadcast(hot) if hot.count() <= MAX_BROADCAST_HOT_KEYS else hot
+    """Keys with more than ``hot_rows`` rows.  Partial aggregation keeps the
+    counting cheap, and there are at most rows / hot_rows such keys; the
+    joins against this list are left to adaptive execution, which
+    broadcasts it from its measured size (no extra pass over the data)."""
+    return (df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+              .filter(F.col("_n") > hot_rows).select(key, F.lit(True).alias("_hot")))
 
 
 def chain(base: DataFrame, others, key: str, how: str = "left", salted: int = 1,

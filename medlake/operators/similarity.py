@@ -171,7 +171,10 @@ def nearest_labels(texts: DataFrame, text_col: str, labels: DataFrame, label_col
     distinct_texts = (texts.select(F.col(text_col).alias("text"))
                       .filter(F.col("text").isNotNull()).distinct()
                       .withColumn("form", trigram_form(F.col("text"))))
-    forms = distinct_texts.select("form").distinct()
+    # Scoring is CPU work in Python workers: spread the distinct forms over
+    # all task slots rather than the few partitions a small shuffle leaves.
+    forms = (distinct_texts.select("form").distinct()
+             .repartition(spark.sparkContext.defaultParallelism))
 
     def score(batches):
         idx = index.value
@@ -200,6 +203,7 @@ def table_keyword_scores(tables: DataFrame, columns: DataFrame, keywords) -> Dat
                           .select(*keys, F.col("column_name").alias("term"))))
     terms = with_form(terms, "term")
     forms = terms.select(F.col("form").alias("tform")).distinct().withColumn("form", F.col("tform"))
+    # The keyword list is held by the caller, so its size is known and small.
     kw = spark.createDataFrame([(k,) for k in keywords], "keyword string")
     kw = with_form(kw, "keyword")
     best_form = (pair_scores(forms, "tform", kw.select("keyword", "form"), "keyword")
