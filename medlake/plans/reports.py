@@ -72,3 +72,30 @@ def main(argv=None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+def monthly_activity_by_department(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The monthly activity report per department rather than per typed ward
+    name: each ward name is replaced by the department of the same normal
+    form (case, spacing and Unicode composition ignored), or kept as typed
+    when no department matches.  Months and wards are matched null-safe, so
+    each (month, ward) pair is one row."""
+    from pyspark.sql import functions as F
+
+    from medlake.operators import harmonise
+    from medlake.operators.versions import latest_versions
+    evaluations = read_table(spark, lake_dir, "patient_evaluation")
+    registrations = read_table(spark, lake_dir, "inpatient_registration")
+    wards = harmonise.standardise_wards(evaluations, registrations,
+                                        read_table(spark, lake_dir, "department"))
+
+    def standardised(df, ts):
+        latest = latest_versions(df, [ts, "ward_name"])
+        return (latest.join(wards, "ward_name", "left")
+                .select(ts, F.coalesce("department_name", "ward_name").alias("ward_name")))
+
+    return reports.combine_metrics(
+        reports.monthly_counts(standardised(evaluations, "date"), "date", "consultation_count"),
+        reports.monthly_counts(standardised(registrations, "admission_date"), "admission_date",
+                               "hospitalization_count"),
+        null_safe=True)

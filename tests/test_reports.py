@@ -66,3 +66,36 @@ def test_report_written_as_headerless_csv(spark, tiny, tmp_path):
     back = spark.read.csv(out, header=False)
     assert back.count() == jobs.monthly_activity_report(spark, tiny).count()
     assert back.first()[0] != "month"
+
+
+def test_report_by_department_brute_force(spark, lake):
+    import unicodedata
+    from collections import Counter
+
+    def nf(s):
+        return " ".join(unicodedata.normalize("NFC", unicodedata.normalize("NFC", s).casefold())
+                        .split())
+
+    depts = {nf(r.name): r.name for r in spark.read.parquet(f"{lake}/department.parquet").collect()}
+
+    def latest(table):
+        best = {}
+        for r in spark.read.parquet(f"{lake}/{table}.parquet").collect():
+            if r.id not in best or r.write_date > best[r.id].write_date:
+                best[r.id] = r
+        return best.values()
+
+    def month(ts):
+        return None if ts is None else ts.replace(day=1, hour=0, minute=0, second=0, microsecond=0)
+
+    def ward(w):
+        return None if w is None else depts.get(nf(w), w)
+
+    c = Counter((month(r.date), ward(r.ward_name)) for r in latest("patient_evaluation"))
+    h = Counter((month(r.admission_date), ward(r.ward_name))
+                for r in latest("inpatient_registration"))
+    expected = {k: (c.get(k, 0), h.get(k, 0)) for k in set(c) | set(h)}
+    got = {(r.month.replace(tzinfo=None) if r.month else None, r.ward_name):
+           (r.consultation_count, r.hospitalization_count)
+           for r in jobs.monthly_activity_by_department(spark, lake).collect()}
+    assert got == expected
