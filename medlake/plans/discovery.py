@@ -60,34 +60,31 @@ def run_discovery(spark: SparkSession, lake_dir: str, out_dir: str) -> DataFrame
     history = history.unionByName(_previous_runs(spark, out_dir))
     chosen = selection.tables_to_ingest(tables, _t(spark, lake_dir, "table_allowlist"))
     todo = chosen.select(*KEYS).join(selection.done_tables(history), KEYS, "left_anti")
-    todo_rows = todo.collect()  # the to-do list is catalog metadata, one row per table
     raw_dir = f"{out_dir}/raw"
     started = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-    errors: dict[tuple[str, str], str] = {}
-    wanted_by_table: dict[str, list[str]] = {}
-    for r in todo_rows:
-        wanted_by_table.setdefault(r.table_name, []).append(r.source_name)
+    errors: dict[str, str] = {}
     landed_counts = []
-    for table, sources in wanted_by_table.items():
-        if table not in CLINICAL_TABLES:
-            continue  # the catalog lists it but the lake holds no rows for it
+    for table in CLINICAL_TABLES:
+        # The sources wanting this table: a semi join, so the to-do list
+        # never passes through the driver.
+        wanted = todo.filter(F.col("table_name") == table).select("source_name")
+        if wanted.limit(1).count() == 0:
+            continue
         try:
-            rows = _t(spark, lake_dir, table).filter(F.col("source_name").isin(sources))
+            rows = _t(spark, lake_dir, table).join(wanted, "source_name", "left_semi")
             landing.land_table(rows, raw_dir, table)
             landed_counts.append(landing.landed_counts(spark, raw_dir, table)
-                                 .filter(F.col("source_name").isin(sources)))
-        except Exception as exc:  # recorded per table; the run goes on
-            for s in sources:
-                errors[(s, table)] = f"{type(exc).__name__}: {exc}"[:1000]
+                                 .join(wanted, "source_name", "left_semi"))
+        except Exception as exc:  # recorded on the table's entries; the run goes on
+            errors[table] = f"{type(exc).__name__}: {exc}"[:1000]
     exact = (reduce(DataFrame.unionByName, landed_counts)
              .withColumnRenamed("row_count", "exact_rows") if landed_counts
              else spark.createDataFrame([], "source_name string, table_name string, exact_rows long"))
-    err_df = spark.createDataFrame([(s, t, e) for (s, t), e in errors.items()],
-                                   "source_name string, table_name string, error string")
+    err_df = spark.createDataFrame(list(errors.items()), "table_name string, error string")
     entries = (todo.join(tables.select(*KEYS, "table_type", "est_rows"), KEYS)
                .join(catalog.ordered_columns(columns), KEYS, "left")
                .join(exact, KEYS, "left")
-               .join(err_df, KEYS, "left"))
+               .join(F.broadcast(err_df), "table_name", "left"))
     est = F.col("est_rows")
     entries = entries.select(
         *KEYS, "table_type",
@@ -95,7 +92,9 @@ def run_discovery(spark: SparkSession, lake_dir: str, out_dir: str) -> DataFrame
         F.when(est > catalog.ESTIMATE_ABOVE, est)
          .otherwise(F.coalesce("exact_rows", F.lit(0))).cast("bigint").alias("row_count"),
         "error")
-    samples = _landed_samples(spark, raw_dir, [t for t in wanted_by_table if t in CLINICAL_TABLES])
+    landed = [t for t in CLINICAL_TABLES
+              if t not in errors and todo.filter(F.col("table_name") == t).limit(1).count()]
+    samples = _landed_samples(spark, raw_dir, landed)
     documents = entries.join(samples, KEYS, "left").withColumn(
         "sample_data", F.coalesce("sample_data", F.array().cast("array<string>")))
     documents.write.mode("overwrite").json(f"{out_dir}/catalog")

@@ -29,3 +29,29 @@ def test_discovery_matches_sql_and_rerun_skips(spark, lake, tmp_path):
     assert "sample_data" in docs.columns
     second = discovery.run_discovery(spark, lake, out)
     assert second.count() == 0
+
+
+def test_failing_table_is_recorded_and_retried(spark, tiny, tmp_path):
+    import shutil
+    lake = tmp_path / "lake"
+    lake.mkdir()
+    import glob
+    import os
+    for path in glob.glob(os.path.join(tiny, "*.parquet")):
+        shutil.copy(path, lake / os.path.basename(path))
+    broken = lake / "appointment.parquet"
+    good_copy = tmp_path / "appointment.good"
+    shutil.move(str(broken), str(good_copy))
+    broken.write_bytes(b"not a parquet file")  # made-up corruption for the test
+    out = str(tmp_path / "run")
+    first = {(r.source_name, r.table_name): r.error for r in
+             discovery.run_discovery(spark, str(lake), out).collect()}
+    failed = {k for k, e in first.items() if e is not None}
+    assert failed and all(t == "appointment" for _, t in failed)
+    assert any(e is None for e in first.values())
+    assert spark.read.json(f"{out}/failed_tables").count() == len(failed)
+    broken.unlink()
+    shutil.move(str(good_copy), str(broken))
+    second = {(r.source_name, r.table_name): r.error for r in
+              discovery.run_discovery(spark, str(lake), out).collect()}
+    assert set(second) == failed and all(e is None for e in second.values())
