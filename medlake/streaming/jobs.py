@@ -33,6 +33,24 @@ def _run(query_writer, checkpoint: str, available_now: bool = True):
 
 # ------------------------------------------------------------ upsert stream
 
+def merge_batch(current: DataFrame, batch: DataFrame, key: str = "id",
+                version: str = "write_date") -> DataFrame:
+    """The curated table after merging a batch of raw versions.
+
+    The batch is reduced to its latest version per key; a batch row replaces
+    the stored row only when its version is larger (a replayed batch changes
+    nothing).  Stored rows are only filtered by an anti join against the
+    replaced keys, never re-sorted, and the (small) batch side of both joins
+    is broadcast by adaptive execution from its measured size."""
+    incoming = latest_versions(batch)
+    stored = current.select(key, F.col(version).alias("_stored"))
+    newer = (incoming.join(stored, key, "left")
+             .filter(F.col("_stored").isNull() | (F.col(version) > F.col("_stored")))
+             .drop("_stored"))
+    return (current.join(newer.select(key), key, "left_anti")
+            .unionByName(newer))
+
+
 def upsert_evaluations(spark: SparkSession, source_path: str, out_dir: str,
                        max_files_per_trigger: int | None = None, available_now: bool = True):
     """Merge streamed evaluation versions into a curated table keyed by id.
@@ -47,7 +65,7 @@ def upsert_evaluations(spark: SparkSession, source_path: str, out_dir: str,
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         prev = previous_version(batch.sparkSession, curated, batch_id, ddl)
-        publish(latest_versions(prev.unionByName(batch)), curated, batch_id)
+        publish(merge_batch(prev, batch), curated, batch_id)
 
     stream = read_stream(spark, source_path, schema, max_files_per_trigger)
     return _run(stream.writeStream.foreachBatch(merge), f"{out_dir}/checkpoint", available_now)
@@ -76,8 +94,7 @@ def latest_points_stream(spark: SparkSession, source_path: str, out_dir: str,
     def step(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         prev = previous_version(s, curated, batch_id, ddl)
-        merged = latest_versions(prev.unionByName(batch))
-        publish(merged, curated, batch_id)
+        publish(merge_batch(prev, batch), curated, batch_id)
         merged = s.read.parquet(f"{curated}/v={batch_id}")
         # Patients whose points may change: those of the batch's rows and
         # those the replaced versions pointed to.

@@ -59,3 +59,15 @@ def test_activity_stream_resumes_from_checkpoint(spark, odd, tmp_path):
             os.rename(f"{ir_dir}_all/part{i:03d}", f"{ir_dir}/part{i:03d}")
         jobs.activity_stream(spark, ev_dir + "/*", ir_dir + "/*", out, max_files_per_trigger=1)
     _same(jobs.current_report(spark, out), reports.monthly_activity_report(ev, ir))
+
+
+def test_merge_batch_is_idempotent_and_order_free(spark, odd):
+    df = spark.read.parquet(f"{odd}/patient_evaluation.parquet")
+    a, b, c = df.randomSplit([1.0, 1.0, 1.0], seed=11)
+    empty = spark.createDataFrame([], df.schema)
+    one = jobs.merge_batch(jobs.merge_batch(jobs.merge_batch(empty, a), b), c)
+    again = jobs.merge_batch(one, b)
+    other = jobs.merge_batch(jobs.merge_batch(jobs.merge_batch(empty, c), a), b)
+    _same(one, latest_versions(df))
+    _same(again, one)
+    _same(other, one)
