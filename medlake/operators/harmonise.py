@@ -39,6 +39,28 @@ def conform(df: DataFrame, schema=PIVOT_SCHEMA, fill_missing: bool = False) -> D
     return df.select(*cols)
 
 
+def merge_fields(df: DataFrame, candidates: dict, policy: str = "first") -> DataFrame:
+    """Resolve fields offered by several columns.
+
+    ``candidates`` maps a field to its candidate columns in priority order.
+    ``"first"`` takes the first candidate column present for every row (a
+    later column never fills its nulls); ``"coalesce"`` takes, per row, the
+    first non-null value.  Candidate columns are replaced by the field.
+    """
+    if policy not in ("first", "coalesce"):
+        raise ValueError("policy is 'first' or 'coalesce'")
+    out = df
+    used = set()
+    for field, cols in candidates.items():
+        present = [c for c in cols if c in df.columns]
+        if not present:
+            continue
+        value = F.col(present[0]) if policy == "first" else F.coalesce(*present)
+        out = out.withColumn(field, value)
+        used.update(c for c in present if c != field)
+    return out.drop(*used)
+
+
 # ---------------------------------------------------------------- FHIR rows
 
 def fhir_patients(patients: DataFrame) -> DataFrame:
@@ -243,13 +265,9 @@ def build_pivot(patients: DataFrame, evaluations: DataFrame, appointments: DataF
         F.col("patient_id").cast("string").alias("_key"), "gravida", "abortions", "stillbirths",
         "birth_weight", "birth_height")
     wide = joins.chain(p, [e, a, r, g], "_key", how="left", hot_rows=hot_rows)
-    if ward_policy == "first":
-        ward = F.col("_eval_ward")
-    elif ward_policy == "coalesce":
-        ward = F.coalesce("_eval_ward", "_appt_ward", "_reg_ward")
-    else:
-        raise ValueError("ward_policy is 'first' or 'coalesce'")
-    return conform(wide.withColumn("ward_name", ward), fill_missing=True)
+    wide = merge_fields(wide, {"ward_name": ["_eval_ward", "_appt_ward", "_reg_ward"]},
+                        policy=ward_policy)
+    return conform(wide, fill_missing=True)
 
 
 def write_pivot(pivot: DataFrame, path: str) -> bool:

@@ -85,3 +85,18 @@ def test_pivot_written_and_reported(spark, tiny, tmp_path):
     report_dir = str(tmp_path / "report")
     report = jobs.run_pivot_monthly_activity_report(spark, out, report_dir)
     assert spark.read.csv(report_dir).count() == report.count()
+
+
+def test_merge_fields_policies(spark):
+    df = spark.createDataFrame([(None, 70.0), (60.0, 80.0)], "w1 double, w2 double")
+    first = [r.weight for r in harm_ops.merge_fields(df, {"weight": ["w1", "w2"]}).collect()]
+    filled = [r.weight for r in harm_ops.merge_fields(df, {"weight": ["w1", "w2"]},
+                                                      "coalesce").collect()]
+    assert first == [None, 60.0] and filled == [70.0, 60.0]
+
+
+def test_conform_casts_and_omits(spark):
+    df = spark.createDataFrame([("n/a", 2.7)], "weight string, gravida double")
+    out = harm_ops.conform(df)
+    assert out.columns == ["weight", "gravida"]
+    assert tuple(out.first()) == (None, 2)
