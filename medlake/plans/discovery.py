@@ -64,12 +64,14 @@ def run_discovery(spark: SparkSession, lake_dir: str, out_dir: str) -> DataFrame
     started = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
     errors: dict[str, str] = {}
     landed_counts = []
+    # Which of the (at most five) clinical tables some source still wants;
+    # the sources themselves stay in a DataFrame and are applied by semi join.
+    wanted_tables = {r.table_name for r in todo.filter(F.col("table_name").isin(*CLINICAL_TABLES))
+                     .select("table_name").distinct().collect()}
     for table in CLINICAL_TABLES:
-        # The sources wanting this table: a semi join, so the to-do list
-        # never passes through the driver.
-        wanted = todo.filter(F.col("table_name") == table).select("source_name")
-        if wanted.limit(1).count() == 0:
+        if table not in wanted_tables:
             continue
+        wanted = todo.filter(F.col("table_name") == table).select("source_name")
         try:
             rows = _t(spark, lake_dir, table).join(wanted, "source_name", "left_semi")
             landing.land_table(rows, raw_dir, table)
@@ -92,23 +94,28 @@ def run_discovery(spark: SparkSession, lake_dir: str, out_dir: str) -> DataFrame
         F.when(est > catalog.ESTIMATE_ABOVE, est)
          .otherwise(F.coalesce("exact_rows", F.lit(0))).cast("bigint").alias("row_count"),
         "error")
-    landed = [t for t in CLINICAL_TABLES
-              if t not in errors and todo.filter(F.col("table_name") == t).limit(1).count()]
+    landed = [t for t in CLINICAL_TABLES if t in wanted_tables and t not in errors]
     samples = _landed_samples(spark, raw_dir, landed)
     documents = entries.join(samples, KEYS, "left").withColumn(
         "sample_data", F.coalesce("sample_data", F.array().cast("array<string>")))
     documents.write.mode("overwrite").json(f"{out_dir}/catalog")
-    catalog_failed = documents.filter(F.col("error").isNotNull()).select(*KEYS, "error")
-    catalog_failed.write.mode("overwrite").json(f"{out_dir}/failed_tables")
-    attempts = documents.select(
+    # Everything else is derived from the written catalog, so the landing
+    # counts and samples are computed once.
+    written = spark.read.schema(CATALOG_SCHEMA).json(f"{out_dir}/catalog")
+    written.filter(F.col("error").isNotNull()).select(*KEYS, "error") \
+        .write.mode("overwrite").json(f"{out_dir}/failed_tables")
+    attempts = written.select(
         F.xxhash64(*KEYS, F.lit(started.isoformat())).alias("attempt_id"), *KEYS,
         F.lit(started).cast("timestamp_ntz").alias("started_at"),
         F.when(F.col("error").isNull(), "success").otherwise("failed").alias("status"),
         F.when(F.col("error").isNull(), F.col("row_count")).alias("row_count"), "error")
     attempts.write.mode("append").parquet(f"{out_dir}/ingest_runs")
-    return spark.read.json(f"{out_dir}/catalog", schema=(
-        "source_name string, table_name string, table_type string, "
-        "columns array<struct<name:string,type:string>>, row_count bigint, error string"))
+    return written.drop("sample_data")
+
+
+CATALOG_SCHEMA = ("source_name string, table_name string, table_type string, "
+                  "columns array<struct<name:string,type:string>>, row_count bigint, "
+                  "error string, sample_data array<string>")
 
 
 def _landed_samples(spark, raw_dir, tables):
