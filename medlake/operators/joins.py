@@ -9,12 +9,14 @@ on (key, salt):
   semantics into inner joins (a key's rows are the product over sides of
   ``max(rows, 1)``, exactly as a chain of left or full outer joins);
 * keys holding more than ``hot_rows`` rows of the salted (largest) side are
-  hot: that side's rows of a hot key are spread over ``buckets`` salts by a
-  hash of the row, and the other sides' rows of that key are copied to every
-  salt.  Other keys keep salt 0.
+  hot: that side's rows of a hot key are spread over ``ceil(rows /
+  hot_rows)`` salts (at most ``max_buckets``) by a hash of the row, and the
+  other sides' rows of that key are copied to each of its salts.  Other keys
+  keep salt 0.
 
 Consecutive joins on the same (key, salt) stay co-partitioned, so only each
-new side is shuffled, and a hot key's work is split ``buckets`` ways.  Rows
+new side is shuffled, and a hot key's work is split in proportion to its
+size.  Rows
 with a null key match nothing and are added back as rows of their own.
 """
 
@@ -26,24 +28,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_ROWS = 10_000
-SALT_BUCKETS = 32
+MAX_SALT_BUCKETS = 4096
 
 
 def _distinct_keys(df: DataFrame, key: str) -> DataFrame:
     return df.select(key).filter(F.col(key).isNotNull()).distinct()
 
 
-def hot_keys(df: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> DataFrame:
-    """Keys with more than ``hot_rows`` rows.  Partial aggregation keeps the
-    counting cheap, and there are at most rows / hot_rows such keys; the
-    joins against this list are left to adaptive execution, which
-    broadcasts it from its measured size (no extra pass over the data)."""
-    return (df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-              .filter(F.col("_n") > hot_rows).select(key, F.lit(True).alias("_hot")))
+def hot_keys(df: DataFrame, key: str, hot_rows: int = HOT_ROWS,
+             max_buckets: int = MAX_SALT_BUCKETS) -> DataFrame:
+    """(key, _buckets) for keys with more than ``hot_rows`` rows, with the
+    number of salts that brings each split near ``hot_rows`` rows.  Partial
+    aggregation keeps the counting cheap, and there are at most
+    rows / hot_rows such keys; the joins against this list are left to
+    adaptive execution, which broadcasts it from its measured size."""
+    n = F.count(F.lit(1))
+    return (df.filter(F.col(key).isNotNull()).groupBy(key).agg(n.alias("_n"))
+              .filter(F.col("_n") > hot_rows)
+              .select(key, F.least(F.ceil(F.col("_n") / F.lit(max(hot_rows, 1))),
+                                   F.lit(max_buckets)).cast("long").alias("_buckets")))
 
 
 def chain(base: DataFrame, others, key: str, how: str = "left", salted: int = 1,
-          buckets: int = SALT_BUCKETS, hot_rows: int = HOT_ROWS) -> DataFrame:
+          hot_rows: int = HOT_ROWS, max_buckets: int = MAX_SALT_BUCKETS) -> DataFrame:
     """Join ``others`` onto ``base`` in order on ``key``.
 
     ``how="left"`` keeps every base row (a chain of left outer joins);
@@ -54,7 +61,7 @@ def chain(base: DataFrame, others, key: str, how: str = "left", salted: int = 1,
     if how not in ("left", "full"):
         raise ValueError("how is 'left' or 'full'")
     sides = [base] + list(others)
-    hot = hot_keys(sides[salted], key, hot_rows)
+    hot = hot_keys(sides[salted], key, hot_rows, max_buckets)
     with_key = [s.filter(F.col(key).isNotNull()) for s in sides]
     if how == "left":
         keys = _distinct_keys(sides[0], key)
@@ -65,16 +72,14 @@ def chain(base: DataFrame, others, key: str, how: str = "left", salted: int = 1,
         if not (how == "left" and i == 0):
             missing = keys.join(_distinct_keys(side, key), key, "left_anti")
             side = side.unionByName(missing, allowMissingColumns=True)
+        row_columns = side.columns
         side = side.join(hot, key, "left")
-        is_hot = F.coalesce(F.col("_hot"), F.lit(False))
+        buckets = F.coalesce(F.col("_buckets"), F.lit(1).cast("long"))
         if i == salted:
-            salt = F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in side.columns]),
-                                         F.lit(buckets))).otherwise(F.lit(0).cast("long"))
+            salt = F.pmod(F.xxhash64(*[F.col(c) for c in row_columns]), buckets)
         else:
-            salt = F.explode(F.when(is_hot, F.sequence(F.lit(0).cast("long"),
-                                                       F.lit(buckets - 1).cast("long")))
-                              .otherwise(F.array(F.lit(0).cast("long"))))
-        prepared.append(side.withColumn("_salt", salt).drop("_hot"))
+            salt = F.explode(F.sequence(F.lit(0).cast("long"), buckets - 1))
+        prepared.append(side.withColumn("_salt", salt).drop("_buckets"))
     out = prepared[0]
     for side in prepared[1:]:
         out = out.join(side, [key, "_salt"], "inner")

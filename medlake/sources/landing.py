@@ -24,15 +24,10 @@ def land_table(df: DataFrame, raw_dir: str, table: str,
                max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
     """Replace the snapshots of every source present in ``df`` for ``table``;
     other sources' snapshots are left as they are."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (df.write.mode("overwrite").partitionBy("source_name")
-           .option("maxRecordsPerFile", max_records_per_file)
-           .parquet(snapshot_path(raw_dir, table)))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (df.write.mode("overwrite").partitionBy("source_name")
+       .option("partitionOverwriteMode", "dynamic")
+       .option("maxRecordsPerFile", max_records_per_file)
+       .parquet(snapshot_path(raw_dir, table)))
 
 
 def read_landed(spark: SparkSession, raw_dir: str, table: str, columns=None) -> DataFrame:

@@ -55,3 +55,13 @@ def test_failing_table_is_recorded_and_retried(spark, tiny, tmp_path):
     second = {(r.source_name, r.table_name): r.error for r in
               discovery.run_discovery(spark, str(lake), out).collect()}
     assert set(second) == failed and all(e is None for e in second.values())
+
+
+def test_landing_a_source_replaces_only_its_snapshot(spark, tmp_path):
+    from medlake.sources import landing
+    raw = str(tmp_path / "raw")
+    landing.land_table(spark.createDataFrame([(1, "s1"), (2, "s2")],
+                                             "id long, source_name string"), raw, "t")
+    landing.land_table(spark.createDataFrame([(3, "s1")], "id long, source_name string"), raw, "t")
+    assert sorted(tuple(r) for r in landing.read_landed(spark, raw, "t", ["id", "source_name"])
+                  .collect()) == [(2, "s2"), (3, "s1")]
