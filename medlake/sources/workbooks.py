@@ -107,18 +107,25 @@ def infer_columns(cells: DataFrame) -> DataFrame:
                                                               typ.alias("type"))
 
 
-def workbook_table(cells: DataFrame, columns) -> DataFrame:
-    """One workbook's rows (row 2 onwards), cast to the inferred types;
-    ``columns`` is its list of (col, name, type) in column order."""
-    wide = (cells.filter(F.col("row") > 1).groupBy("row")
-            .pivot("col", [c for c, _, _ in columns]).agg(F.first("value")))
+def workbook_rows(cells: DataFrame, n_columns: int) -> DataFrame:
+    """Data rows (row 2 onwards) of all workbooks at once, one text column
+    ``c<i>`` per sheet column: a single grouped pivot over (path, row)."""
+    return (cells.filter(F.col("row") > 1).groupBy("path", "row")
+            .pivot("col", list(range(1, n_columns + 1))).agg(F.first("value"))
+            .select("path", "row", *[F.col(f"`{i}`").alias(f"c{i}")
+                                     for i in range(1, n_columns + 1)]))
+
+
+def typed_table(rows: DataFrame, columns) -> DataFrame:
+    """One workbook's rows cast to the inferred types; ``columns`` is its
+    list of (col, name, type) in column order."""
     casts = []
     for c, name, typ in columns:
-        value = F.col(f"`{c}`")
+        value = F.col(f"c{c}")
         if typ == "boolean":
             value = value == F.lit("1")
         casts.append(value.try_cast(typ).alias(name))
-    return wide.orderBy("row").select(*casts)
+    return rows.select(*casts)
 
 
 def ingest_workbooks(spark: SparkSession, path: str, source_name: str, raw_dir: str,
@@ -131,17 +138,25 @@ def ingest_workbooks(spark: SparkSession, path: str, source_name: str, raw_dir:
         by_path: dict[str, list] = {}
         for r in schema_rows:
             by_path.setdefault(r.path, []).append((r.col, r.name, r.type))
+        if not by_path:
+            return spark.createDataFrame([], ENTRY_SCHEMA)
+        rows = workbook_rows(cells, max(c for cols in by_path.values() for c, _, _ in cols))
+        rows = rows.cache()
+        counts = dict(rows.groupBy("path").count().collect())  # one count per workbook
         entries = []
         for p, cols in sorted(by_path.items()):
             cols.sort()
             table = re.sub(r"\.xlsx$", "", p.rsplit("/", 1)[-1])
-            rows = workbook_table(cells.filter(F.col("path") == p), cols)
-            rows.write.mode("overwrite").parquet(f"{raw_dir.rstrip('/')}/{table}")
-            n = spark.read.parquet(f"{raw_dir.rstrip('/')}/{table}").count()
+            (typed_table(rows.filter(F.col("path") == p), cols)
+             .write.mode("overwrite").parquet(f"{raw_dir.rstrip('/')}/{table}"))
             entries.append((source_name, table, "EXCEL",
-                            [(name, _SPARK_TYPE_NAMES[t]) for _, name, t in cols], n))
+                            [(name, _SPARK_TYPE_NAMES[t]) for _, name, t in cols],
+                            int(counts.get(p, 0))))
+        rows.unpersist()
     finally:
         cells.unpersist()
-    return spark.createDataFrame(entries, "source_name string, table_name string, "
-                                          "table_type string, columns array<struct<name:string,"
-                                          "type:string>>, row_count bigint")
+    return spark.createDataFrame(entries, ENTRY_SCHEMA)
+
+
+ENTRY_SCHEMA = ("source_name string, table_name string, table_type string, "
+                "columns array<struct<name:string,type:string>>, row_count bigint")
