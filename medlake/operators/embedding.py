@@ -3,7 +3,7 @@
 Texts are turned into dense vectors by a pluggable encoder, a function from
 a list of strings to an (n, d) array.  Only distinct texts are encoded, in
 Arrow batches on the executors, and joined back.  Nearest-neighbour search
-against a bounded reference list (FHIR fields, keywords, terminology labels)
+against a bounded candidate list (FHIR fields, keywords, terminology labels)
 is an exact cosine: the list's normalised matrix is broadcast after a size
 check and each batch of vectors is multiplied with it in the task.
 
@@ -62,25 +62,25 @@ def embed(df: DataFrame, text_col: str, encoder=DEFAULT_ENCODER) -> DataFrame:
     return texts.mapInPandas(encode, "text string, vector array<float>")
 
 
-def _reference_matrix(reference: DataFrame, key_col: str, text_col: str, encoder,
+def _candidate_matrix(candidates: DataFrame, key_col: str, text_col: str, encoder,
                       max_rows: int = MAX_REFERENCE_ROWS):
-    n = reference.count()
+    n = candidates.count()
     if n > max_rows:
-        raise ValueError(f"reference list has {n} rows; at most {max_rows} are broadcast")
-    rows = reference.select(key_col, text_col).collect()
+        raise ValueError(f"candidate list has {n} rows; at most {max_rows} are broadcast")
+    rows = candidates.select(key_col, text_col).collect()
     keys = [r[0] for r in rows]
     mat = encoder([r[1] for r in rows]) if rows else np.zeros((0, 1), np.float32)
     return keys, np.asarray(mat, dtype=np.float64)
 
 
-def nearest(texts: DataFrame, reference: DataFrame, key_col: str, text_col: str,
+def nearest(texts: DataFrame, candidates: DataFrame, key_col: str, text_col: str,
             order_col: str, encoder=DEFAULT_ENCODER) -> DataFrame:
-    """(text, match, score): for each distinct text, the reference row of
+    """(text, match, score): for each distinct text, the candidate row of
     highest cosine (ties: smallest ``order_col``); score 0 and no match when
-    the text's vector is zero.  The reference list is size-checked and
+    the text's vector is zero.  The candidate list is size-checked and
     broadcast; texts are encoded and scored in Arrow batches."""
-    ordered = reference.orderBy(order_col)
-    keys, mat = _reference_matrix(ordered, key_col, text_col, encoder)
+    ordered = candidates.orderBy(order_col)
+    keys, mat = _candidate_matrix(ordered, key_col, text_col, encoder)
     spark = texts.sparkSession
     bc = spark.sparkContext.broadcast((keys, mat))
 

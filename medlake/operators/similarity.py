@@ -4,7 +4,7 @@ Texts are lower-cased, runs of characters other than Unicode letters and
 digits become one space, and the trimmed result is padded with one space at
 each end.  Two texts' similarity is the cosine of their trigram count
 vectors.  The search is an exact sparse dot product written as a join on the
-trigram for short reference lists (keywords): each side is exploded to
+trigram for short candidate lists (keywords): each side is exploded to
 (text, trigram, count) rows, joined on the trigram, and the products are
 summed per text pair.  Pairs that share no trigram never meet and score 0; no
 cross join is formed.  Against a terminology, where almost every text shares
@@ -50,7 +50,7 @@ def pair_scores(left: DataFrame, left_key: str, right: DataFrame, right_key: str
     """(left_key, right_key, score) for every pair sharing at least one
     trigram.  ``left`` and ``right`` carry a ``form`` column (trigram form).
 
-    The right side is the reference list (keywords, labels): it is broadcast
+    The right side is the candidate list (keywords, labels): it is broadcast
     after a size check, so the left side is never shuffled for the join and
     per-pair partial sums are combined map-side before one shuffle on the
     pair key."""
