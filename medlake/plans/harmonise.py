@@ -196,3 +196,12 @@ def run_pivot_monthly_activity_report(spark: SparkSession, pivot_path: str,
     report = reports.pivot_activity_report(spark.read.parquet(pivot_path))
     reports.write_report(report, output_path)
     return report
+
+
+def patient_timeline(spark: SparkSession, lake_dir: str, hot_rows: int | None = None) -> DataFrame:
+    """Each patient's appointments and admissions in order, with the days
+    since the previous encounter."""
+    from medlake.operators import timeline
+    return timeline.patient_timeline(_t(spark, lake_dir, "appointment"),
+                                     _t(spark, lake_dir, "inpatient_registration"),
+                                     hot_rows if hot_rows is not None else timeline.HOT_ROWS)
