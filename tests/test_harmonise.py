@@ -1,4 +1,3 @@
-
 import pytest
 from oracle import assert_matches
 
