@@ -219,3 +219,35 @@ def select_tables_by_trigram_similarity(tables: DataFrame, columns: DataFrame, k
     """Tables whose best keyword similarity is at least ``threshold``."""
     scores = table_keyword_scores(tables, columns, keywords)
     return scores.filter(F.round("score", SCORE_DECIMALS) >= threshold)
+
+
+_FORM = "' ' || trim(regexp_replace(lower({x}), '[^\\p{{L}}\\p{{N}}]+', ' ', 'g')) || ' '"
+
+# DuckDB statement of the table-to-keyword trigram scores, as an independent
+# check: trigram counts of each side, dot products per shared trigram, best
+# keyword per term, best term per table.
+SELECT_TABLES_BY_TRIGRAM_SIMILARITY_SQL = f"""
+WITH kw(keyword) AS (VALUES ('patient'), ('evaluation'), ('hospitalization'), ('ward'), ('disease'),
+       ('diagnosis'), ('treatment'), ('appointment'), ('clinical'), ('medical'), ('laboratory'),
+       ('imaging'), ('vaccination'), ('surgery'), ('medication'), ('health_service'), ('perinatal')),
+     terms AS (SELECT source_name, table_name, table_name AS term FROM source_tables
+               UNION ALL
+               SELECT c.source_name, c.table_name, c.column_name FROM source_columns c
+               SEMI JOIN source_tables t ON c.source_name = t.source_name AND c.table_name = t.table_name),
+     tf AS (SELECT DISTINCT {_FORM.format(x='term')} AS form FROM terms),
+     kf AS (SELECT keyword, {_FORM.format(x='keyword')} AS form FROM kw),
+     tt AS (SELECT form, substr(form, i, 3) AS tri, count(*) AS c
+            FROM tf, range(1, length(form) - 1) r(i) GROUP BY ALL),
+     kt AS (SELECT keyword, substr(form, i, 3) AS tri, count(*) AS c
+            FROM kf, range(1, length(form) - 1) r(i) GROUP BY ALL),
+     tn AS (SELECT form, sqrt(sum(c * c)) AS n FROM tt GROUP BY 1),
+     kn AS (SELECT keyword, sqrt(sum(c * c)) AS n FROM kt GROUP BY 1),
+     s AS (SELECT tt.form, max(score) AS score FROM (
+             SELECT tt.form, kt.keyword, sum(tt.c * kt.c) / (any_value(tn.n) * any_value(kn.n)) AS score
+             FROM tt JOIN kt USING (tri) JOIN tn USING (form) JOIN kn USING (keyword)
+             GROUP BY ALL) tt GROUP BY 1),
+     per_table AS (SELECT t.source_name, t.table_name, max(coalesce(s.score, 0.0)) AS score
+                   FROM terms t LEFT JOIN s ON s.form = {_FORM.format(x='t.term')}
+                   GROUP BY ALL)
+SELECT source_name, table_name, score FROM per_table WHERE round(score, 6) >= 0.6
+"""

@@ -5,6 +5,7 @@ from medlake.operators import dashboard as dash_ops
 from medlake.operators import harmonise as harm_ops
 from medlake.operators import identity as id_ops
 from medlake.operators import joins as join_ops
+from medlake.operators import similarity as sim_ops
 from medlake.plans import dashboard as dash
 from medlake.plans import harmonise as jobs
 
@@ -22,6 +23,7 @@ CASES = [
     (jobs.upsert_latest_evaluations, harm_ops.UPSERT_LATEST_EVALUATIONS_SQL),
     (jobs.prepare_terminology, harm_ops.PREPARE_TERMINOLOGY_SQL),
     (jobs.code_diagnoses_trigram, harm_ops.CODE_DIAGNOSES_TRIGRAM_SQL),
+    (jobs.select_tables_by_trigram_similarity, sim_ops.SELECT_TABLES_BY_TRIGRAM_SIMILARITY_SQL),
     (jobs.fhir_condition_resource, harm_ops.FHIR_CONDITION_RESOURCE_SQL),
     (jobs.build_pivot_table, harm_ops.BUILD_PIVOT_TABLE_SQL),
     (jobs.build_pivot_table_coalesce, harm_ops.BUILD_PIVOT_TABLE_COALESCE_SQL),
