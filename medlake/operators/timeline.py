@@ -111,3 +111,41 @@ SELECT patient_id,
          / 86400000000.0 AS days_since_previous
 FROM e WHERE patient_id IS NOT NULL AND start IS NOT NULL
 """
+
+
+READMISSION_DAYS = 30
+
+
+def readmissions(registrations: DataFrame, days: int = READMISSION_DAYS,
+                 hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Admissions and readmissions per (month of admission, ward_name).
+
+    Over latest-version registrations with a patient and an admission date,
+    ordered per patient by (admission_date, id): an admission is a
+    readmission when the patient's previous admission has a discharge date
+    and this admission starts 0 to ``days`` days after it."""
+    r = latest_versions(registrations, ["patient_id", "admission_date", "discharge_date",
+                                        "ward_name"]).filter(
+        F.col("patient_id").isNotNull() & F.col("admission_date").isNotNull())
+    seq = ordered_with_previous(r, "patient_id", ["admission_date", "id"], "discharge_date",
+                                hot_rows)
+    gap = (F.unix_micros(F.col("admission_date").cast("timestamp"))
+           - F.unix_micros(F.col("prev_discharge_date").cast("timestamp"))) / F.lit(86_400_000_000.0)
+    readmitted = F.col("prev_discharge_date").isNotNull() & (gap >= 0) & (gap <= days)
+    return (seq.groupBy(F.date_trunc("month", F.col("admission_date")).alias("month"), "ward_name")
+            .agg(F.count(F.lit(1)).alias("admissions"),
+                 F.count_if(readmitted).alias("readmissions")))
+
+
+READMISSIONS_WITHIN_30_DAYS_SQL = """
+WITH r AS (SELECT * FROM inpatient_registration
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY write_date DESC) = 1),
+     s AS (SELECT admission_date, ward_name,
+                  lag(discharge_date) OVER (PARTITION BY patient_id ORDER BY admission_date, id) AS prev
+           FROM r WHERE patient_id IS NOT NULL AND admission_date IS NOT NULL)
+SELECT date_trunc('month', admission_date) AS month, ward_name, count(*)::BIGINT AS admissions,
+       count(*) FILTER (WHERE prev IS NOT NULL
+                          AND (epoch_us(admission_date) - epoch_us(prev)) / 86400000000.0 BETWEEN 0 AND 30
+                       )::BIGINT AS readmissions
+FROM s GROUP BY ALL
+"""

@@ -205,3 +205,11 @@ def patient_timeline(spark: SparkSession, lake_dir: str, hot_rows: int | None =
     return timeline.patient_timeline(_t(spark, lake_dir, "appointment"),
                                      _t(spark, lake_dir, "inpatient_registration"),
                                      hot_rows if hot_rows is not None else timeline.HOT_ROWS)
+
+
+def readmissions_within_30_days(spark: SparkSession, lake_dir: str,
+                                hot_rows: int | None = None) -> DataFrame:
+    """Admissions and 30-day readmissions per month and ward."""
+    from medlake.operators import timeline
+    return timeline.readmissions(_t(spark, lake_dir, "inpatient_registration"),
+                                 hot_rows=hot_rows if hot_rows is not None else timeline.HOT_ROWS)

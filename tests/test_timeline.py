@@ -25,3 +25,22 @@ def test_ranged_order_across_many_ranges(spark):
     expected = [(1, i + 1, f"e{i:02d}", None if i == 0 else base + dt.timedelta(days=(i - 1) // 2))
                 for i in range(50)] + [(2, 1, "x", None)]
     assert got == sorted(expected)
+
+
+@pytest.mark.parametrize("hot_rows", [1, 100_000])
+def test_readmissions_match_sql(spark, lake, hot_rows):
+    assert_matches(jobs.readmissions_within_30_days(spark, lake, hot_rows=hot_rows), lake,
+                   timeline.READMISSIONS_WITHIN_30_DAYS_SQL)
+
+
+def test_readmission_window_edges(spark):
+    # Made-up stays of one patient: 30 days after discharge counts, 31 does not.
+    rows = [(1, 7, "2024-01-01", "2024-01-05", "A"), (2, 7, "2024-02-04", "2024-02-06", "A"),
+            (3, 7, "2024-03-08", None, "B"), (4, 7, "2024-03-09", "2024-03-10", "B")]
+    df = spark.createDataFrame(rows, "id long, patient_id long, a string, d string, ward_name string") \
+        .selectExpr("id", "patient_id", "cast(a as timestamp_ntz) as admission_date",
+                    "cast(d as timestamp_ntz) as discharge_date", "ward_name",
+                    "timestamp_ntz'2024-12-31 00:00:00' as write_date")
+    got = {(r.month.month, r.ward_name): (r.admissions, r.readmissions)
+           for r in timeline.readmissions(df).collect()}
+    assert got == {(1, "A"): (1, 0), (2, "A"): (1, 1), (3, "B"): (2, 0)}
