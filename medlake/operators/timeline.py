@@ -149,3 +149,35 @@ SELECT date_trunc('month', admission_date) AS month, ward_name, count(*)::BIGINT
                        )::BIGINT AS readmissions
 FROM s GROUP BY ALL
 """
+
+
+def length_of_stay(registrations: DataFrame) -> DataFrame:
+    """Inpatient stays per (month of discharge, ward_name) over latest-version
+    registrations with both dates: the number of stays, their mean and
+    longest length in days, and, counted apart, stays whose discharge is
+    recorded before the admission (kept out of the lengths)."""
+    r = latest_versions(registrations, ["admission_date", "discharge_date", "ward_name"]).filter(
+        F.col("admission_date").isNotNull() & F.col("discharge_date").isNotNull())
+    days = (F.unix_micros(F.col("discharge_date").cast("timestamp"))
+            - F.unix_micros(F.col("admission_date").cast("timestamp"))) / F.lit(86_400_000_000.0)
+    valid = days >= 0
+    return (r.groupBy(F.date_trunc("month", F.col("discharge_date")).alias("month"), "ward_name")
+            .agg(F.count_if(valid).alias("stays"),
+                 F.avg(F.when(valid, days)).alias("mean_days"),
+                 F.max(F.when(valid, days)).alias("max_days"),
+                 F.count_if(~valid).alias("negative_stays")))
+
+
+LENGTH_OF_STAY_SQL = """
+WITH r AS (SELECT * FROM inpatient_registration
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY write_date DESC) = 1),
+     s AS (SELECT discharge_date, ward_name,
+                  (epoch_us(discharge_date) - epoch_us(admission_date)) / 86400000000.0 AS days
+           FROM r WHERE admission_date IS NOT NULL AND discharge_date IS NOT NULL)
+SELECT date_trunc('month', discharge_date) AS month, ward_name,
+       count(*) FILTER (WHERE days >= 0)::BIGINT AS stays,
+       avg(days) FILTER (WHERE days >= 0) AS mean_days,
+       max(days) FILTER (WHERE days >= 0) AS max_days,
+       count(*) FILTER (WHERE days < 0)::BIGINT AS negative_stays
+FROM s GROUP BY ALL
+"""

@@ -213,3 +213,9 @@ def readmissions_within_30_days(spark: SparkSession, lake_dir: str,
     from medlake.operators import timeline
     return timeline.readmissions(_t(spark, lake_dir, "inpatient_registration"),
                                  hot_rows=hot_rows if hot_rows is not None else timeline.HOT_ROWS)
+
+
+def length_of_stay(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Inpatient stay lengths per month of discharge and ward."""
+    from medlake.operators import timeline
+    return timeline.length_of_stay(_t(spark, lake_dir, "inpatient_registration"))

@@ -44,3 +44,7 @@ def test_readmission_window_edges(spark):
     got = {(r.month.month, r.ward_name): (r.admissions, r.readmissions)
            for r in timeline.readmissions(df).collect()}
     assert got == {(1, "A"): (1, 0), (2, "A"): (1, 1), (3, "B"): (2, 0)}
+
+
+def test_length_of_stay_matches_sql(spark, lake):
+    assert_matches(jobs.length_of_stay(spark, lake), lake, timeline.LENGTH_OF_STAY_SQL)
