@@ -8,8 +8,8 @@ on (key, salt):
 * keys a side lacks get one all-null padding row, which turns outer-join
   semantics into inner joins (a key's rows are the product over sides of
   ``max(rows, 1)``, exactly as a chain of left or full outer joins);
-* keys holding more than ``hot_rows`` rows of the salted (largest) side are
-  hot: that side's rows of a hot key are spread over ``ceil(rows /
+* keys holding more than ``hot_rows`` rows in some side are hot: the side
+  holding most of the key's rows has them spread over ``ceil(rows /
   hot_rows)`` salts (at most ``max_buckets``) by a hash of the row, and the
   other sides' rows of that key are copied to each of its salts.  Other keys
   keep salt 0.
@@ -35,33 +35,40 @@ def _distinct_keys(df: DataFrame, key: str) -> DataFrame:
     return df.select(key).filter(F.col(key).isNotNull()).distinct()
 
 
-def hot_keys(df: DataFrame, key: str, hot_rows: int = HOT_ROWS,
+def hot_keys(sides, key: str, hot_rows: int = HOT_ROWS,
              max_buckets: int = MAX_SALT_BUCKETS) -> DataFrame:
-    """(key, _buckets) for keys with more than ``hot_rows`` rows, with the
-    number of salts that brings each split near ``hot_rows`` rows.  Partial
-    aggregation keeps the counting cheap, and there are at most
-    rows / hot_rows such keys; the joins against this list are left to
-    adaptive execution, which broadcasts it from its measured size."""
-    n = F.count(F.lit(1))
-    return (df.filter(F.col(key).isNotNull()).groupBy(key).agg(n.alias("_n"))
-              .filter(F.col("_n") > hot_rows)
-              .select(key, F.least(F.ceil(F.col("_n") / F.lit(max(hot_rows, 1))),
-                                   F.lit(max_buckets)).cast("long").alias("_buckets")))
-
-
-def chain(base: DataFrame, others, key: str, how: str = "left", salted: int = 1,
+    """(key, _side, _buckets) for keys with more than ``hot_rows`` rows in
+    some side: the index of the side holding most of them, and the number of
+    salts that brings each split near ``hot_rows`` rows.  Counting is one
+    partially aggregated pass per side; there are at most rows / hot_rows
+    such keys, and the joins against this list are left to adaptive
+    execution, which broadcasts it from its measured size."""
+    counts = reduce(DataFrame.unionByName, [
+        side.filter(F.col(key).isNotNull()).groupBy(key)
+            .agg(F.count(F.lit(1)).alias("_n")).withColumn("_side", F.lit(i))
+        for i, side in enumerate(sides)])
+    per_key = counts.groupBy(key).agg(F.max("_n").alias("_n"),
+                                      F.max_by("_side", F.struct("_n", -F.col("_side")))
+                                       .alias("_side"))
+    return (per_key.filter(F.col("_n") > hot_rows)
+            .select(key, "_side",
+                    F.least(F.ceil(F.col("_n") / F.lit(max(hot_rows, 1))),
+                            F.lit(max_buckets)).cast("long").alias("_buckets")))
+
+
+def chain(base: DataFrame, others, key: str, how: str = "left",
           hot_rows: int = HOT_ROWS, max_buckets: int = MAX_SALT_BUCKETS) -> DataFrame:
     """Join ``others`` onto ``base`` in order on ``key``.
 
     ``how="left"`` keeps every base row (a chain of left outer joins);
     ``how="full"`` keeps keys found in any side (a chain of full outer
-    joins).  One-to-many matches multiply rows.  ``salted`` is the index (0
-    for ``base``) of the side whose hot keys are split.
+    joins).  One-to-many matches multiply rows.  A hot key is split on the
+    side that holds most of its rows.
     """
     if how not in ("left", "full"):
         raise ValueError("how is 'left' or 'full'")
     sides = [base] + list(others)
-    hot = hot_keys(sides[salted], key, hot_rows, max_buckets)
+    hot = hot_keys(sides, key, hot_rows, max_buckets)
     with_key = [s.filter(F.col(key).isNotNull()) for s in sides]
     if how == "left":
         keys = _distinct_keys(sides[0], key)
@@ -75,11 +82,10 @@ def chain(base: DataFrame, others, key: str, how: str = "left", salted: int = 1,
         row_columns = side.columns
         side = side.join(hot, key, "left")
         buckets = F.coalesce(F.col("_buckets"), F.lit(1).cast("long"))
-        if i == salted:
-            salt = F.pmod(F.xxhash64(*[F.col(c) for c in row_columns]), buckets)
-        else:
-            salt = F.explode(F.sequence(F.lit(0).cast("long"), buckets - 1))
-        prepared.append(side.withColumn("_salt", salt).drop("_buckets"))
+        spread = F.array(F.pmod(F.xxhash64(*[F.col(c) for c in row_columns]), buckets))
+        copies = F.sequence(F.lit(0).cast("long"), buckets - 1)
+        salt = F.explode(F.when(F.col("_side") == i, spread).otherwise(copies))
+        prepared.append(side.withColumn("_salt", salt).drop("_buckets", "_side"))
     out = prepared[0]
     for side in prepared[1:]:
         out = out.join(side, [key, "_salt"], "inner")
