@@ -97,6 +97,7 @@ def preview(report: DataFrame, n: int = 10) -> DataFrame:
     order = [F.col("month").asc_nulls_first(), F.col("ward_name").asc_nulls_first(),
              F.col("consultation_count").desc(), F.col("hospitalization_count").desc()]
     top = report.orderBy(*order).limit(n)
+    # The numbering window sees only the n rows left after the top-k.
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
