@@ -38,7 +38,7 @@ def _fingerprints(words: text.Words, shingle: int) -> np.ndarray:
     data, start, end = text.spaced(words)
     number = np.where(words.counts >= shingle, words.counts - shingle + 1, np.minimum(words.counts, 1))
     first = np.concatenate([[0], np.cumsum(number)])
-    a = np.arange(first[-1]) - np.repeat(first[:-1], number) + np.repeat(words.first[:-1], number)
+    a = text.ragged(words.first[:-1], number)
     b = np.minimum(a + shingle, np.repeat(words.first[1:], number)) - 1
     hashes = np.fromiter((xxhash.xxh64_intdigest(data[i:j], SEED) for i, j in
                           zip(start[a].tolist(), end[b].tolist())), np.uint64, len(a))

@@ -30,6 +30,7 @@ WHITE_SPACE = _table([0x20, *range(0x09, 0x0E)])
 PUNCTUATION = _table([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 0x20
+_FIRST_BYTES = np.array([2**(8 * n) - 1 for n in range(9)], np.uint64)
 
 
 @dataclass
@@ -62,17 +63,21 @@ class Words:
         return pa.Array.from_buffers(
             pa.large_binary(), len(self), [None, *map(pa.py_buffer, _packed(self.data, self.start, self.end))])
 
-    def encoded(self) -> tuple[np.ndarray, list[bytes]]:
-        """For each word the index of its spelling, and the distinct spellings."""
-        values = self.values().dictionary_encode()
-        return values.indices.to_numpy(zero_copy_only=False), values.dictionary.to_pylist()
-
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word's spelling."""
-        import xxhash
-
-        index, spelling = self.encoded()
-        return np.fromiter(map(xxhash.xxh64_intdigest, spelling), np.uint64, len(spelling))[index]
+        """A 64-bit hash of each word's spelling, mixed in eight bytes at a time."""
+        data = np.concatenate([self.data, np.zeros(8, np.uint8)])
+        eight = np.lib.stride_tricks.as_strided(data, (len(self.data) + 1, 8), (1, 1))
+        left = self.end - self.start
+        out = (left.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+        word, place = np.arange(len(self)), self.start
+        while len(word):
+            part = np.ascontiguousarray(eight[place]).view(np.uint64).ravel() & _FIRST_BYTES[np.minimum(left, 8)]
+            mixed = (out[word] ^ part) * np.uint64(0x9FB21C651E98DF25)
+            mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+            out[word] = mixed ^ (mixed >> np.uint64(32))
+            more = left > 8
+            word, place, left = word[more], place[more] + 8, left[more] - 8
+        return out
 
 
 def _packed(data, start, end) -> tuple[np.ndarray, np.ndarray]:
@@ -86,8 +91,13 @@ def _packed(data, start, end) -> tuple[np.ndarray, np.ndarray]:
     return offsets, data[np.cumsum(inside[:-1], dtype=np.int8).view(bool)]
 
 
-def split(texts: pa.Array, separators: np.ndarray = WHITE_SPACE, lower: bool = False) -> Words:
-    """Split texts into words; a null text has none."""
+def split(texts: pa.Array, separators: np.ndarray = WHITE_SPACE, lower: bool = False,
+          kinds: np.ndarray | None = None) -> Words:
+    """Split texts into words; a null text has none.
+
+    ``kinds`` gives each byte a kind: words are also cut between bytes of different
+    kinds, where neither is 0.
+    """
     texts = pc.fill_null(texts, "").cast(pa.large_binary())
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0]:bounds[-1]]
@@ -97,6 +107,10 @@ def split(texts: pa.Array, separators: np.ndarray = WHITE_SPACE, lower: bool = F
     word = np.zeros(len(data) + 2, bool)
     np.logical_not(separators[data], out=word[1:-1])
     begins, ends = word[1:-1] & ~word[:-2], word[1:-1] & ~word[2:]
+    if kinds is not None:
+        kind = kinds[data]
+        cut = np.flatnonzero((kind[1:] != kind[:-1]) & (kind[1:] > 0) & (kind[:-1] > 0)) + 1
+        begins[cut], ends[cut - 1] = word[1:-1][cut], word[1:-1][cut - 1]
     inner = bounds[1:-1]
     inner = inner[(inner > 0) & (inner < len(data))]
     begins[inner] = word[1:-1][inner]          # a text's first byte begins a word,
@@ -166,6 +180,12 @@ def slices(batches, column: str, size: int = SLICE_BYTES):
             yield batch.slice(a, b - a)
 
 
+def ragged(first: np.ndarray, number: np.ndarray) -> np.ndarray:
+    """The indexes first[i], first[i] + 1, ... of ``number[i]`` entries for each i, in one array."""
+    before = np.cumsum(number) - number
+    return np.arange(number.sum()) + np.repeat(first - before, number)
+
+
 def runs(good: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Begin and end of each run of true values; no run crosses an index in ``first``."""
     padded = np.concatenate([[False], good, [False]])
