@@ -123,8 +123,7 @@ def _repeated_windows(docs: DataFrame, window: int) -> DataFrame:
 
     windows = docs.select("doc", "key", "text").mapInArrow(
         candidates, "run long, check int, doc long, key int, place int")
-    first = (windows.groupBy("run", "check").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-             .where("first < last").drop("last"))
+    first = windows.groupBy("run", "check").agg(F.min("doc").alias("first"))
     return (windows.join(first, ["run", "check"]).where("doc > first")
             .groupBy("doc", "key").agg(F.collect_list("place").alias("places")))
 
