@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -27,7 +28,10 @@ from medlake.functions.text import type_family
 from medlake.functions.vocab import FHIR_CANDIDATE_FIELDS, OBSERVATION_CODES
 from medlake.operators.similarity import SCORE_DECIMALS
 
-MAX_REFERENCE_ROWS = 200_000
+# Candidates are compared in blocks of this many rows, and texts in slices of as
+# many as keep one matrix of scores at about 64 MB.
+BLOCK_CANDIDATES = 20_000
+SCORES_AT_ONCE = 8_000_000
 
 
 class HashedTrigramEncoder:
@@ -62,47 +66,54 @@ def embed(df: DataFrame, text_col: str, encoder=DEFAULT_ENCODER) -> DataFrame:
     return texts.mapInPandas(encode, "text string, vector array<float>")
 
 
-def _candidate_matrix(candidates: DataFrame, key_col: str, text_col: str, encoder,
-                      max_rows: int = MAX_REFERENCE_ROWS):
-    n = candidates.count()
-    if n > max_rows:
-        raise ValueError(f"candidate list has {n} rows; at most {max_rows} are broadcast")
-    rows = candidates.select(key_col, text_col).collect()
-    keys = [r[0] for r in rows]
-    mat = encoder([r[1] for r in rows]) if rows else np.zeros((0, 1), np.float32)
-    return keys, np.asarray(mat, dtype=np.float64)
-
-
 def nearest(texts: DataFrame, candidates: DataFrame, key_col: str, text_col: str,
             order_col: str, encoder=DEFAULT_ENCODER) -> DataFrame:
     """(text, match, score): for each distinct text, the candidate row of
     highest cosine (ties: smallest ``order_col``); score 0 and no match when
-    the text's vector is zero.  The candidate list is size-checked and
-    broadcast; texts are encoded and scored in Arrow batches."""
-    ordered = candidates.orderBy(order_col)
-    keys, mat = _candidate_matrix(ordered, key_col, text_col, encoder)
+    the text's vector is zero.  Candidates are broadcast in blocks of bounded
+    size; texts are encoded and scored in Arrow batches, and the best result of
+    all blocks counts."""
     spark = texts.sparkSession
-    bc = spark.sparkContext.broadcast((keys, mat))
-
-    def score(batches):
-        ref_keys, ref = bc.value
-        for pdf in batches:
-            vecs = np.asarray(encoder(list(pdf["text"])), dtype=np.float64)
-            if len(ref_keys) == 0 or len(pdf) == 0:
-                yield pd.DataFrame({"text": pdf["text"], "match": None, "score": 0.0})
-                continue
-            sims = vecs @ ref.T
-            ref_norms = np.linalg.norm(ref, axis=1)
-            denom = np.linalg.norm(vecs, axis=1)[:, None] * ref_norms[None, :]
-            sims = np.divide(sims, denom, out=np.zeros_like(sims), where=denom > 0)
-            best = np.argmax(np.round(sims, SCORE_DECIMALS), axis=1)
-            best_score = sims[np.arange(len(pdf)), best]
-            match = [ref_keys[b] if s > 0 else None for b, s in zip(best, best_score)]
-            yield pd.DataFrame({"text": pdf["text"], "match": match, "score": best_score})
-
+    order = candidates.schema[order_col].dataType.simpleString()
     distinct = texts.select(F.col(texts.columns[0]).alias("text")).filter(
         F.col("text").isNotNull()).distinct()
-    return distinct.mapInPandas(score, "text string, match string, score double")
+
+    def scores(rows):
+        vectors = np.asarray(encoder([r[1] for r in rows]) if rows else np.zeros((0, 1)), dtype=np.float64)
+        norms = np.linalg.norm(vectors, axis=1, keepdims=True)
+        block = spark.sparkContext.broadcast((
+            [r[0] for r in rows], [r[2] for r in rows],
+            np.divide(vectors, norms, out=np.zeros_like(vectors), where=norms > 0)))
+
+        def score(batches):
+            keys, places, ref = block.value
+            step = max(1, SCORES_AT_ONCE // max(1, len(keys)))
+            for whole in batches:
+                for at in range(0, len(whole), step):
+                    pdf = whole.iloc[at:at + step]
+                    if not keys:
+                        yield pd.DataFrame({"text": pdf["text"], "match": None, "place": None, "score": 0.0})
+                        continue
+                    vecs = np.asarray(encoder(list(pdf["text"])), dtype=np.float64)
+                    norm = np.linalg.norm(vecs, axis=1, keepdims=True)
+                    sims = np.divide(vecs, norm, out=np.zeros_like(vecs), where=norm > 0) @ ref.T
+                    best = np.argmax(np.round(sims, SCORE_DECIMALS), axis=1)
+                    found = sims[np.arange(len(pdf)), best]
+                    yield pd.DataFrame({"text": pdf["text"],
+                                        "match": [keys[b] if s > 0 else None for b, s in zip(best, found)],
+                                        "place": [places[b] for b in best], "score": found})
+
+        return distinct.mapInPandas(score, f"text string, match string, place {order}, score double")
+
+    blocks = max(1, -(-candidates.count() // BLOCK_CANDIDATES))
+    part = F.pmod(F.xxhash64(key_col, text_col, order_col), F.lit(blocks))
+    scored = [scores(candidates.filter(part == block).select(key_col, text_col, order_col)
+                     .orderBy(order_col).collect()) for block in range(blocks)]
+    if blocks == 1:
+        return scored[0].drop("place")
+    best = F.struct(-F.round("score", SCORE_DECIMALS), F.col("match").isNull(), "place")
+    return reduce(DataFrame.unionByName, scored).groupBy("text").agg(
+        F.min_by("match", best).alias("match"), F.max("score").alias("score"))
 
 
 # ------------------------------------------------------------ selection

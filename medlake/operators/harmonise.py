@@ -98,22 +98,19 @@ def fhir_encounters(appointments: DataFrame, registrations: DataFrame,
     return amb.unionByName(inp)
 
 
-def code_diagnoses(evaluations: DataFrame, terms: DataFrame, threshold: float = 0.7,
-                   latest: bool = False) -> DataFrame:
+def code_diagnoses(evaluations: DataFrame, terms: DataFrame, threshold: float = 0.7) -> DataFrame:
     """(diagnosis, code, score) per distinct non-null free-text diagnosis,
-    coded by the lexically nearest terminology label (``lib_long``).
-    ``latest=True`` says the evaluations are already latest versions."""
-    texts = (evaluations if latest else latest_versions(evaluations, ["info_diagnosis"])) \
-        .select("info_diagnosis")
-    labels = prepare_terminology(terms)
-    return nearest_labels(texts, "info_diagnosis", labels, "label", "code", threshold) \
+    coded by the lexically nearest terminology label (``lib_long``).  Texts of
+    all rows given are coded, those of superseded versions included."""
+    return nearest_labels(evaluations.select("info_diagnosis"), "info_diagnosis",
+                          prepare_terminology(terms), "label", "code", threshold) \
         .withColumnRenamed("text", "diagnosis")
 
 
 def fhir_conditions(evaluations: DataFrame, terms: DataFrame) -> DataFrame:
     """One Condition row per evaluation whose diagnosis has a letter or digit."""
     e = latest_versions(evaluations, ["patient_id", "date", "info_diagnosis"])
-    codes = code_diagnoses(e, terms, latest=True).select(
+    codes = code_diagnoses(e, terms).select(
         F.col("diagnosis").alias("info_diagnosis"), "code")
     e = e.filter(F.col("info_diagnosis").rlike(r"[\p{L}\p{N}]"))
     return e.join(codes, "info_diagnosis", "left").select(
@@ -248,7 +245,7 @@ def build_pivot(patients: DataFrame, evaluations: DataFrame, appointments: DataF
                  identity.stable_key().alias("patient_id"), "name", "birth_date")
     e = latest_versions(evaluations, ["patient_id", "date", "weight", "height", "bmi", "hb",
                                       "hiv", "ward_name", "info_diagnosis"])
-    codes = code_diagnoses(e, terms, latest=True).select(
+    codes = code_diagnoses(e, terms).select(
         F.col("diagnosis").alias("info_diagnosis"), F.col("code").alias("diagnosis_code"))
     e = (e.join(codes, "info_diagnosis", "left")
          .select(F.col("patient_id").cast("string").alias("_key"), "date", "weight", "height",
@@ -348,7 +345,7 @@ SELECT code_cim10 AS code, lib_long AS label FROM icd10_terms WHERE lib_long IS
 _TRIGRAM_FORM = "' ' || trim(regexp_replace(lower({x}), '[^\\p{{L}}\\p{{N}}]+', ' ', 'g')) || ' '"
 
 CODE_DIAGNOSES_TRIGRAM_SQL = f"""
-WITH d AS (SELECT DISTINCT info_diagnosis AS diagnosis FROM {_latest('patient_evaluation')}
+WITH d AS (SELECT DISTINCT info_diagnosis AS diagnosis FROM patient_evaluation
            WHERE info_diagnosis IS NOT NULL),
      df AS (SELECT diagnosis, {_TRIGRAM_FORM.format(x='diagnosis')} AS form FROM d),
      lf AS (SELECT code_cim10 AS code, {_TRIGRAM_FORM.format(x='lib_long')} AS form

@@ -53,8 +53,11 @@ def stable_key(id_col: str = "id", keys=IDENTITY) -> Column:
     """
     name, birth = keys
     complete = F.col(name).isNotNull() & F.col(birth).isNotNull()
-    ident = F.concat(F.lit("I|"), F.date_format(birth, "yyyy-MM-dd HH:mm:ss.SSSSSS"),
-                     F.lit("|"), F.col(name))
+    # As text rather than through date_format, which would move a time without
+    # zone into the session's zone, where two times can become one.
+    text = F.col(birth).cast("timestamp_ntz").cast("string")
+    text = F.rpad(F.when(text.contains("."), text).otherwise(F.concat(text, F.lit("."))), 26, "0")
+    ident = F.concat(F.lit("I|"), text, F.lit("|"), F.col(name))
     by_id = F.concat(F.lit("K|"), F.col(id_col).cast("string"))
     return F.sha2(F.when(complete, ident).otherwise(by_id), 256)
 

@@ -10,7 +10,7 @@ on (key, salt):
   ``max(rows, 1)``, exactly as a chain of left or full outer joins);
 * keys holding more than ``hot_rows`` rows in some side are hot: the side
   holding most of the key's rows has them spread over ``ceil(rows /
-  hot_rows)`` salts (at most ``max_buckets``) by a hash of the row, and the
+  hot_rows)`` salts by a hash of the row, and the
   other sides' rows of that key are copied to each of its salts.  Other keys
   keep salt 0.
 
@@ -28,15 +28,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_ROWS = 10_000
-MAX_SALT_BUCKETS = 4096
 
 
 def _distinct_keys(df: DataFrame, key: str) -> DataFrame:
     return df.select(key).filter(F.col(key).isNotNull()).distinct()
 
 
-def hot_keys(sides, key: str, hot_rows: int = HOT_ROWS,
-             max_buckets: int = MAX_SALT_BUCKETS) -> DataFrame:
+def hot_keys(sides, key: str, hot_rows: int = HOT_ROWS) -> DataFrame:
     """(key, _side, _buckets) for keys with more than ``hot_rows`` rows in
     some side: the index of the side holding most of them, and the number of
     salts that brings each split near ``hot_rows`` rows.  Counting is one
@@ -52,12 +50,11 @@ def hot_keys(sides, key: str, hot_rows: int = HOT_ROWS,
                                        .alias("_side"))
     return (per_key.filter(F.col("_n") > hot_rows)
             .select(key, "_side",
-                    F.least(F.ceil(F.col("_n") / F.lit(max(hot_rows, 1))),
-                            F.lit(max_buckets)).cast("long").alias("_buckets")))
+                    F.ceil(F.col("_n") / F.lit(max(hot_rows, 1))).cast("long").alias("_buckets")))
 
 
 def chain(base: DataFrame, others, key: str, how: str = "left",
-          hot_rows: int = HOT_ROWS, max_buckets: int = MAX_SALT_BUCKETS) -> DataFrame:
+          hot_rows: int = HOT_ROWS) -> DataFrame:
     """Join ``others`` onto ``base`` in order on ``key``.
 
     ``how="left"`` keeps every base row (a chain of left outer joins);
@@ -68,7 +65,7 @@ def chain(base: DataFrame, others, key: str, how: str = "left",
     if how not in ("left", "full"):
         raise ValueError("how is 'left' or 'full'")
     sides = [base] + list(others)
-    hot = hot_keys(sides, key, hot_rows, max_buckets)
+    hot = hot_keys(sides, key, hot_rows)
     with_key = [s.filter(F.col(key).isNotNull()) for s in sides]
     if how == "left":
         keys = _distinct_keys(sides[0], key)

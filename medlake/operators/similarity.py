@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -135,21 +136,20 @@ def _trigram_counter(form: str) -> Counter:
     return Counter(form[i:i + 3] for i in range(len(form) - 2))
 
 
-MAX_INDEXED_LABELS = 1_000_000
+# One broadcast index holds about this many labels; a larger terminology is
+# scored block by block.
+BLOCK_LABELS = 100_000
 
 
-def build_label_index(labels: DataFrame, label_col: str, code_col: str,
-                      max_labels: int = MAX_INDEXED_LABELS) -> LabelIndex:
-    """Collect a terminology's (code, trigram form) pairs, after checking
-    that it is within ``max_labels`` rows, and index them."""
+def label_indexes(labels: DataFrame, label_col: str, code_col: str, block_labels: int = BLOCK_LABELS):
+    """Index a terminology's (code, trigram form) pairs in blocks of bounded size."""
     prepared = (labels.filter(F.col(label_col).isNotNull())
                       .select(F.col(code_col).alias("code"),
                               trigram_form(F.col(label_col)).alias("form")).distinct())
-    n = prepared.count()
-    if n > max_labels:
-        raise ValueError(f"terminology has {n} labels; the in-task index holds {max_labels}")
-    rows = prepared.collect()
-    return LabelIndex([r.code for r in rows], [r.form for r in rows])
+    blocks = max(1, -(-prepared.count() // block_labels))
+    for block in range(blocks):
+        rows = prepared.filter(F.pmod(F.xxhash64("code", "form"), F.lit(blocks)) == block).collect()
+        yield LabelIndex([r.code for r in rows], [r.form for r in rows])
 
 
 def nearest_labels(texts: DataFrame, text_col: str, labels: DataFrame, label_col: str,
@@ -163,11 +163,10 @@ def nearest_labels(texts: DataFrame, text_col: str, labels: DataFrame, label_col
     exceeds ``threshold``, else ``unknown``.
 
     Texts are reduced to distinct trigram forms by Spark; the forms are
-    scored in Arrow batches against the broadcast label index (an exact
-    sparse dot product with every label), and the result is joined back.
+    scored in Arrow batches against each broadcast block of labels (an exact
+    sparse dot product with every label), and the best result is joined back.
     """
     spark = texts.sparkSession
-    index = spark.sparkContext.broadcast(build_label_index(labels, label_col, code_col).data)
     distinct_texts = (texts.select(F.col(text_col).alias("text"))
                       .filter(F.col("text").isNotNull()).distinct()
                       .withColumn("form", trigram_form(F.col("text"))))
@@ -176,15 +175,23 @@ def nearest_labels(texts: DataFrame, text_col: str, labels: DataFrame, label_col
     forms = (distinct_texts.select("form").distinct()
              .repartition(spark.sparkContext.defaultParallelism))
 
-    def score(batches):
-        idx = index.value
-        for pdf in batches:
-            best = [best_label(idx, f) for f in pdf["form"]]
-            yield pd.DataFrame({"form": pdf["form"],
-                                "score": [b[0] for b in best],
-                                "best_code": [b[1] for b in best]})
-
-    scored = forms.mapInPandas(score, "form string, score double, best_code string")
+    def scores(index):
+        def score(batches):
+            for pdf in batches:
+                best = [best_label(index.value, f) for f in pdf["form"]]
+                yield pd.DataFrame({"form": pdf["form"],
+                                    "score": [b[0] for b in best],
+                                    "best_code": [b[1] for b in best]})
+
+        return forms.mapInPandas(score, "form string, score double, best_code string")
+
+    blocks = [scores(spark.sparkContext.broadcast(index.data))
+              for index in label_indexes(labels, label_col, code_col)]
+    scored = blocks[0]
+    if len(blocks) > 1:
+        best = F.struct(-F.round("score", SCORE_DECIMALS), "best_code")
+        scored = (reduce(DataFrame.unionByName, blocks).groupBy("form")
+                  .agg(F.max("score").alias("score"), F.min_by("best_code", best).alias("best_code")))
     rounded = F.round("score", SCORE_DECIMALS)
     return distinct_texts.join(scored, "form").select(
         "text",

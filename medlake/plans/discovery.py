@@ -38,7 +38,7 @@ def land_raw_tables(spark: SparkSession, lake_dir: str, raw_dir: str | None = No
     raw_dir = raw_dir or fresh_run_dir(spark, "raw")
     parts = []
     for table in CLINICAL_TABLES:
-        landing.land_table(_t(spark, lake_dir, table), raw_dir, table)
+        landing.land_table(_t(spark, lake_dir, table), raw_dir, table, all_sources=True)
         parts.append(landing.landed_counts(spark, raw_dir, table))
     return reduce(DataFrame.unionByName, parts)
 
@@ -75,10 +75,12 @@ def run_discovery(spark: SparkSession, lake_dir: str, out_dir: str) -> DataFrame
         try:
             rows = _t(spark, lake_dir, table).join(wanted, "source_name", "left_semi")
             landing.land_table(rows, raw_dir, table)
-            landed_counts.append(landing.landed_counts(spark, raw_dir, table)
-                                 .join(wanted, "source_name", "left_semi"))
+            counts = landing.landed_counts(spark, raw_dir, table).join(wanted, "source_name", "left_semi")
+            landed_counts.append(counts)
+            # Logged at once: a run that is stopped later does not land it again.
+            _log_attempts(counts.withColumn("error", F.lit(None).cast("string")), started, out_dir)
         except Exception as exc:  # recorded on the table's entries; the run goes on
-            errors[table] = f"{type(exc).__name__}: {exc}"[:1000]
+            errors[table] = f"{type(exc).__name__}: {exc}"
     exact = (reduce(DataFrame.unionByName, landed_counts)
              .withColumnRenamed("row_count", "exact_rows") if landed_counts
              else spark.createDataFrame([], "source_name string, table_name string, exact_rows long"))
@@ -104,13 +106,20 @@ def run_discovery(spark: SparkSession, lake_dir: str, out_dir: str) -> DataFrame
     written = spark.read.schema(CATALOG_SCHEMA).json(f"{out_dir}/catalog")
     written.filter(F.col("error").isNotNull()).select(*KEYS, "error") \
         .write.mode("overwrite").json(f"{out_dir}/failed_tables")
-    attempts = written.select(
+    logged = _previous_runs(spark, out_dir).filter(
+        (F.col("started_at") == F.lit(started).cast("timestamp_ntz")) & (F.col("status") == "success"))
+    _log_attempts(written.join(logged.select(*KEYS), KEYS, "left_anti"), started, out_dir)
+    return written.drop("sample_data")
+
+
+def _log_attempts(tables: DataFrame, started: datetime.datetime, out_dir: str) -> None:
+    """Append one attempt per table to the run folder's log."""
+    tables.select(
         F.xxhash64(*KEYS, F.lit(started.isoformat())).alias("attempt_id"), *KEYS,
         F.lit(started).cast("timestamp_ntz").alias("started_at"),
         F.when(F.col("error").isNull(), "success").otherwise("failed").alias("status"),
-        F.when(F.col("error").isNull(), F.col("row_count")).alias("row_count"), "error")
-    attempts.write.mode("append").parquet(f"{out_dir}/ingest_runs")
-    return written.drop("sample_data")
+        F.when(F.col("error").isNull(), F.col("row_count")).alias("row_count"), "error") \
+        .write.mode("append").parquet(f"{out_dir}/ingest_runs")
 
 
 CATALOG_SCHEMA = ("source_name string, table_name string, table_type string, "

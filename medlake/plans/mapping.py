@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from medlake.functions.vocab import CLINICAL_KEYWORDS
 from medlake.operators import embedding
-from medlake.operators.versions import latest_versions
 from medlake.sources.lake import read_table
 
 
@@ -20,7 +19,7 @@ def embed_texts(spark: SparkSession, lake_dir: str) -> DataFrame:
     return embedding.embed_catalog_texts(
         _t(spark, lake_dir, "source_tables"), _t(spark, lake_dir, "source_columns"),
         _t(spark, lake_dir, "icd10_terms"),
-        latest_versions(_t(spark, lake_dir, "patient_evaluation"), ["info_diagnosis"]),
+        _t(spark, lake_dir, "patient_evaluation"),
         CLINICAL_KEYWORDS)
 
 
@@ -51,5 +50,4 @@ def generate_fhir_mapping(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def code_diagnoses(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Distinct diagnoses coded by the nearest terminology label's embedding."""
-    ev = latest_versions(_t(spark, lake_dir, "patient_evaluation"), ["info_diagnosis"])
-    return embedding.code_diagnoses(ev, "info_diagnosis", _t(spark, lake_dir, "icd10_terms"))
+    return embedding.code_diagnoses(_t(spark, lake_dir, "patient_evaluation"), "info_diagnosis", _t(spark, lake_dir, "icd10_terms"))

@@ -1,7 +1,7 @@
 """Landing source tables in the raw zone.
 
 The raw zone keeps one snapshot per (source, table): the rows of a table are
-written under ``<raw>/<table>/source_name=<source>/`` with dynamic partition
+written under ``<raw>/<table>/source=<source>/`` with dynamic partition
 overwrite, so landing a source replaces that source's snapshot only and a
 table of a thousand sources is one distributed write, not a thousand.  Rows
 are not repartitioned by source first: one source can hold a third of the
@@ -21,18 +21,22 @@ def snapshot_path(raw_dir: str, table: str) -> str:
 
 
 def land_table(df: DataFrame, raw_dir: str, table: str,
-               max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
-    """Replace the snapshots of every source present in ``df`` for ``table``;
-    other sources' snapshots are left as they are."""
-    (df.write.mode("overwrite").partitionBy("source_name")
-       .option("partitionOverwriteMode", "dynamic")
+               max_records_per_file: int = MAX_RECORDS_PER_FILE, all_sources: bool = False) -> None:
+    """Replace the snapshots of every source present in ``df`` for ``table``.
+
+    Other sources' snapshots are left as they are, or removed with
+    ``all_sources``, which says that ``df`` holds every source there is.  The
+    files keep ``source_name`` as text; the folder's name only repeats it."""
+    (df.withColumn("source", F.col("source_name"))
+       .write.mode("overwrite").partitionBy("source")
+       .option("partitionOverwriteMode", "static" if all_sources else "dynamic")
        .option("maxRecordsPerFile", max_records_per_file)
        .parquet(snapshot_path(raw_dir, table)))
 
 
 def read_landed(spark: SparkSession, raw_dir: str, table: str, columns=None) -> DataFrame:
     """Read a landed table back, columns in their source order."""
-    df = spark.read.parquet(snapshot_path(raw_dir, table))
+    df = spark.read.parquet(snapshot_path(raw_dir, table)).drop("source")
     return df.select(*columns) if columns else df
 
 
