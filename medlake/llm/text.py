@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 # Text is worked on in slices of about this many bytes, so a task's memory does
 # not depend on how many rows or how long texts an Arrow batch holds.
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 3 << 20
 
 
 def _table(separators) -> np.ndarray:
@@ -178,6 +178,7 @@ def slices(batches, column: str, size: int = SLICE_BYTES):
         edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for a, b in zip(edges[:-1], edges[1:]):
             yield batch.slice(a, b - a)
+        pa.default_memory_pool().release_unused()  # workers outlive their tasks
 
 
 def ragged(first: np.ndarray, number: np.ndarray) -> np.ndarray:

@@ -22,7 +22,7 @@ from medlake.llm import corpus, text
 
 TOKENIZER = "word_bpe_49k.json"
 # Words a worker remembers; beyond this it starts anew.
-REMEMBERED = 2_000_000
+REMEMBERED = 1_000_000
 
 # Letters, digits and other ASCII characters never share a token, apart from the
 # apostrophe ('s, 'll), so words are cut between them and repeat more often.

@@ -23,7 +23,7 @@ from medlake.llm.chains import steps
 from medlake.sources.lake import read_table
 
 # The field is fitted on at most this many documents of each label.
-SAMPLE_PER_CLASS = 1500
+SAMPLE_PER_CLASS = 1000
 FOLDS, HELD_OUT = 5, 0
 THRESHOLD = 0.5
 WEIGHTS = 1 << 22  # in single precision, 16 MB
@@ -42,7 +42,7 @@ def _forms(words: text.Words) -> np.ndarray:
 def _features(words: text.Words, forms: np.ndarray) -> np.ndarray:
     """Weight indexes of each word's forms, and of the word before and after it (0 for none)."""
     forms = np.concatenate([forms, forms[:1], forms[:1]])
-    out = ((forms * _KINDS[:, None]) >> np.uint64(65 - WEIGHTS.bit_length())).astype(np.int64) | 1
+    out = ((forms * _KINDS[:, None]) >> np.uint64(65 - WEIGHTS.bit_length())).astype(np.int32) | 1
     begins, ends = words.first[:-1][words.counts > 0], words.first[1:][words.counts > 0] - 1
     out[-2, 1:], out[-1, :-1] = out[-2, :-1].copy(), out[-1, 1:].copy()
     out[-2, begins], out[-1, ends] = 0, 0
