@@ -32,8 +32,8 @@ CLASSES = 1 << CLASS_BITS
 END = 0  # the hash that stands for the end of a text
 # The model starts from this many documents; then it is fitted to all in this many passes.
 START_DOCUMENTS, START_ROUNDS, PASSES = 600, 25, 2
-FREQUENT = 1 << 20  # words whose counts are broadcast, 16 MB
-_SIZE = text.SLICE_BYTES // 2
+FREQUENT = 1 << 17  # words whose counts are broadcast, 2 MB
+HELD = 1 << 20  # distinct words that a task counts before it passes them on
 
 
 def _classes(hashes: np.ndarray) -> np.ndarray:
@@ -103,7 +103,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
             more = np.bincount(coded.indices.to_numpy(), minlength=len(coded.dictionary))
             both, where = np.unique(np.concatenate([seen, coded.dictionary.to_numpy()]), return_inverse=True)
             seen, times = both, np.bincount(where, np.concatenate([times, more]), len(both)).astype(np.int64)
-            if len(seen) > FREQUENT:
+            if len(seen) > HELD:
                 yield from out(seen, times)
                 seen, times = seen[:0], times[:0]
         yield from out(seen, times)
@@ -123,7 +123,7 @@ def baum_welch(docs: DataFrame, model: StateModel, share: np.ndarray) -> StateMo
 
     def expect(batches):
         total = np.zeros((CLASSES + STATES + 2, STATES))
-        for batch in text.slices(batches, "text", _SIZE):
+        for batch in text.slices(batches, "text"):
             _, classes, first = _tokens(batch.column("text"))
             total += known.value.counts(classes, first)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), *(pa.array(c.copy()) for c in total.T)],
@@ -182,7 +182,7 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     def forward(batches):
         model, log_size, words, times = table.value
-        for batch in text.slices(batches, "text", _SIZE):
+        for batch in text.slices(batches, "text"):
             hashes, classes, first = _tokens(batch.column("text"))
             _, scale = model.forward(classes, first)
             coded = pa.array(hashes).dictionary_encode()
