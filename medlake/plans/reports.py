@@ -6,7 +6,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from medlake.operators import reports
+from medlake.operators import morbidity, reports
 from medlake.sources.lake import read_table
 
 
@@ -21,6 +21,12 @@ def monthly_hospitalizations(spark: SparkSession, lake_dir: str) -> DataFrame:
         read_table(spark, lake_dir, "inpatient_registration"))
 
 
+def monthly_morbidity_by_chapter(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Cases and patients per month and ICD-10 chapter, from the free-text diagnoses."""
+    return morbidity.monthly_morbidity(read_table(spark, lake_dir, "patient_evaluation"),
+                                       read_table(spark, lake_dir, "icd10_terms"))
+
+
 def monthly_activity_report(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Consultations and hospitalisations per month and ward; null keys never
     match, so a null month or ward gives a row of its own per side."""
