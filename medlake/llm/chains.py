@@ -19,3 +19,17 @@ def steps(first: np.ndarray, backward: bool = False):
     running = np.searchsorted(-size, -np.arange(longest), "left")
     for t in range(longest - 1, -1, -1) if backward else range(longest):
         yield int(running[t]), begin[:running[t]] + t
+
+
+def in_step(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order the elements of all sequences by their step: each element's place, and where each step begins.
+
+    The elements of a step lie side by side, longer sequences first, so those that
+    run on are a prefix in the next step as well.
+    """
+    size = np.diff(first)
+    rank = np.empty(len(size), np.int64)
+    rank[np.argsort(-size, kind="stable")] = np.arange(len(size))
+    running = np.searchsorted(np.sort(-size), -np.arange(size.max(initial=0)), "left")
+    bounds = np.concatenate([[0], np.cumsum(running)])
+    return bounds[np.arange(first[-1]) - np.repeat(first[:-1], size)] + np.repeat(rank, size), bounds

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medlake.llm import corpus, text
-from medlake.llm.chains import steps
+from medlake.llm.chains import in_step
 from medlake.llm.corpus import stored
 
 FOLDS, HELD_OUT = 7, 2
@@ -64,33 +64,43 @@ class StateModel:
 
     def forward(self, classes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """State probabilities after each token, and the probability of each token given those before."""
-        state, scale, last = self.emit[classes], np.empty(len(classes)), None
-        for n, at in steps(first):
-            now = state[at] * (self.start if last is None else last[:n] @ self.move)
-            total = now.sum(axis=1)
-            last = now / total[:, None]
-            state[at], scale[at] = last, total
+        place, bounds = in_step(first)
+        ordered = np.empty_like(classes)
+        ordered[place] = classes
+        state, scale = self._forward(ordered, bounds)
+        return state[place], scale[place]
+
+    def _forward(self, classes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same, with the tokens in the order of ``in_step``."""
+        state, scale, every = self.emit[classes], np.empty(len(classes)), np.ones(STATES)
+        for t, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
+            now = state[a:b]
+            now *= last[:b - a] @ self.move if t else self.start
+            scale[a:b] = now @ every
+            now /= scale[a:b, None]
+            last = now
         return state, scale
 
     def counts(self, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Expected counts over the texts, as ``from_counts`` takes them."""
-        state, scale = self.forward(classes, first)
-        ahead = self.emit[classes] / scale[:, None]  # becomes the weight of each state by what follows
-        after = np.ones_like(state)
-        later = np.zeros((0, STATES))
-        for n, at in steps(first, backward=True):
-            now = np.ones((n, STATES))
-            now[:len(later)] = later @ self.move.T
-            after[at] = now
-            later = now * ahead[at]
-            ahead[at] = later
-        seen = state * after
-        follows = np.ones(len(classes), bool)
-        follows[first[:-1]] = False
-        follows = np.flatnonzero(follows)
+        place, bounds = in_step(first)
+        ordered = np.empty_like(classes)
+        ordered[place] = classes
+        state, scale = self._forward(ordered, bounds)
+        ahead = self.emit[ordered]
+        ahead /= scale[:, None]  # becomes the weight of each state by what follows
+        moves, later = np.zeros((STATES, STATES)), np.zeros((0, STATES))
+        back = np.ascontiguousarray(self.move.T)
+        for a, b in zip(bounds[-2::-1], bounds[:0:-1]):
+            here, n = state[a:b], len(later)
+            moves += here[:n].T @ later
+            after = later @ back
+            here[:n] *= after
+            later = ahead[a:b]
+            later[:n] *= after
         return np.concatenate([
-            np.stack([np.bincount(classes, s, CLASSES + 1) for s in seen.T], axis=1),
-            state[follows - 1].T @ ahead[follows] * self.move, seen[first[:-1]].sum(axis=0, keepdims=True)])
+            np.stack([np.bincount(ordered, s, CLASSES + 1) for s in np.ascontiguousarray(state.T)], axis=1),
+            moves * self.move, state[:len(first) - 1].sum(axis=0, keepdims=True)])
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
