@@ -169,7 +169,10 @@ def _target(resource, field, code=None):
 def refine_matches(matches: DataFrame) -> DataFrame:
     """Accept, re-target or reject each match by type family, column name and
     table name.  The first branch for the matched field decides; a failed
-    condition rejects.  Output keeps accepted rows with their target."""
+    condition rejects.  Output keeps accepted rows with their target.
+
+    A column ``id`` names the patient only in a table of patients: elsewhere it
+    numbers the table's own rows, and ``patient_id`` refers to the patient."""
     name, table = F.lower("column_name"), F.lower("table_name")
     fam = type_family("data_type")
     field = F.col("matched_field")
@@ -180,7 +183,7 @@ def refine_matches(matches: DataFrame) -> DataFrame:
     target = (
         F.when(field == "id",
                F.when(name.isin("patient", "patient_id")
-                      | ((name == "id") & table.contains("patient")), _target("Patient", "id")))
+                      | ((name == "id") & table.rlike("(^|_)patients?$")), _target("Patient", "id")))
          .when(field == "name.given", F.when(is_text, _target("Patient", "name.given")))
          .when(field == "valueQuantity",
                F.when(fam.isin("decimal", "float") & quantity.isNotNull(),
@@ -206,17 +209,16 @@ def refine_matches(matches: DataFrame) -> DataFrame:
 
 
 def generate_mapping(columns: DataFrame, encoder=DEFAULT_ENCODER) -> DataFrame:
-    """Mapping rows (source, table, column, resource, field, code): name
-    rules first, similarity matches refined by type and name rules for the
-    columns the rules leave unmapped."""
+    """Mapping rows (source, table, column, resource, field, code, method):
+    similarity matches refined by type and name, then name rules for the
+    columns that similarity leaves unmapped."""
     from medlake.operators.mapping import map_columns_by_rules
-    by_rules = map_columns_by_rules(columns).withColumn("method", F.lit("rules"))
     keys = ["source_name", "table_name", "column_name"]
-    rest = columns.join(by_rules.select(*keys), keys, "left_anti")
-    refined = (refine_matches(match_columns(rest, encoder=encoder))
+    refined = (refine_matches(match_columns(columns, encoder=encoder))
                .select(*keys, "fhir_resource", "fhir_field", "code")
                .withColumn("method", F.lit("similarity")))
-    return by_rules.unionByName(refined)
+    rest = columns.join(refined.select(*keys), keys, "left_anti")
+    return refined.unionByName(map_columns_by_rules(rest).withColumn("method", F.lit("rules")))
 
 
 # ------------------------------------------------------ diagnosis coding

@@ -3,13 +3,11 @@ the previous one (the basis of readmission analysis).
 
 Ordering rows per patient is a window over the patient key, which puts all of
 a patient's rows in one task.  Patients with more than ``hot_rows`` rows (a
-walk-in placeholder, say) are ordered differently: their time span is cut
-into equal time ranges (a deterministic function of the row, so every
-recomputation agrees), rows are numbered within each (patient, range), and
-each range's numbers are offset by the row counts of the ranges before it,
-with the previous row taken from the end of the preceding range.  The
-per-range summaries are a few rows per hot patient, so the result is exact
-and no task holds a whole hot patient.
+walk-in placeholder, say) are ordered hour by hour instead: rows are numbered
+within each hour, offset by the row counts of the hours before, and the first
+row of an hour takes its previous row from the last hour that has any.  The
+hours of a calendar are bounded, so no task holds a whole hot patient, and an
+outlying date adds only one more hour.
 """
 
 from __future__ import annotations
@@ -36,10 +34,10 @@ def encounters(appointments: DataFrame, registrations: DataFrame) -> DataFrame:
 
 
 def ordered_with_previous(df: DataFrame, key: str, order, carry: str,
-                          hot_rows: int = HOT_ROWS, ranges: int | None = None) -> DataFrame:
+                          hot_rows: int = HOT_ROWS) -> DataFrame:
     """Add ``seq`` (1-based position by ``order`` within ``key``) and
     ``prev_<carry>`` (``carry`` of the previous row, null for the first).
-    ``order`` must be a total order within a key."""
+    ``order`` must be a total order within a key and begin with a timestamp."""
     order = list(order)
     prev = f"prev_{carry}"
     sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
@@ -49,45 +47,33 @@ def ordered_with_previous(df: DataFrame, key: str, order, carry: str,
     cold = cold.select("*", F.row_number().over(w).alias("seq"),
                        F.lag(carry).over(w).alias(prev))
 
-    hot = flagged.filter(F.col("_n") > hot_rows).drop("_n")
-    n_ranges = ranges or hot.sparkSession.sparkContext.defaultParallelism
-    t = F.col(order[0])
-    if dict(df.dtypes)[order[0]].startswith("timestamp"):
-        t = F.unix_micros(t.cast("timestamp"))
-    hot = hot.withColumn("_t", t.cast("long"))
-    span = hot.groupBy(key).agg(F.min("_t").alias("_lo"), F.max("_t").alias("_hi"))
-    ranged = hot.join(span, key).withColumn(
-        "_range", F.least(F.lit(n_ranges - 1).cast("long"),
-                          F.floor((F.col("_t") - F.col("_lo")).cast("double") * n_ranges
-                                  / (F.col("_hi") - F.col("_lo") + 1).cast("double")))
-    ).drop("_t", "_lo", "_hi")
-    wl = Window.partitionBy(key, "_range").orderBy(*order)
-    local = ranged.select("*", F.row_number().over(wl).alias("_lrn"),
-                          F.lag(carry).over(wl).alias("_lprev"))
-    summary = ranged.groupBy(key, "_range").agg(
+    hour = F.unix_date(F.col(order[0]).cast("date")) * 24 + F.hour(order[0])
+    hot = flagged.filter(F.col("_n") > hot_rows).drop("_n").withColumn("_hour", hour)
+    wl = Window.partitionBy(key, "_hour").orderBy(*order)
+    local = hot.select("*", F.row_number().over(wl).alias("_lrn"),
+                       F.lag(carry).over(wl).alias("_lprev"))
+    wh = Window.partitionBy(key).orderBy("_hour")
+    hours = hot.groupBy(key, "_hour").agg(
         F.count(F.lit(1)).alias("_cnt"),
-        F.max_by(carry, F.struct(*order)).alias("_last"))
-    wr = Window.partitionBy(key).orderBy("_range")
-    summary = summary.select(
-        key, "_range",
-        F.coalesce(F.sum("_cnt").over(wr.rowsBetween(Window.unboundedPreceding, -1)),
+        F.max_by(carry, F.struct(*order)).alias("_last")).select(
+        key, "_hour",
+        F.coalesce(F.sum("_cnt").over(wh.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"),
-        F.lag("_last").over(wr).alias("_before"))
-    hot = (local.join(summary, [key, "_range"])
-           .withColumn("seq", (F.col("_offset") + F.col("_lrn")).cast("int"))
+        F.lag("_last").over(wh).alias("_before"))
+    hot = (local.join(hours, [key, "_hour"])
+           .withColumn("seq", F.col("_offset") + F.col("_lrn"))
            .withColumn(prev, F.when(F.col("_lrn") == 1, F.col("_before"))
                        .otherwise(F.col("_lprev")))
-           .drop("_range", "_lrn", "_lprev", "_offset", "_before"))
-    return cold.withColumn("seq", F.col("seq").cast("int")).unionByName(hot)
+           .select(*df.columns, F.col("seq").cast("int").alias("seq"), prev))
+    return cold.select(*df.columns, "seq", prev).unionByName(hot)
 
 
 def patient_timeline(appointments: DataFrame, registrations: DataFrame,
-                     hot_rows: int = HOT_ROWS, ranges: int | None = None) -> DataFrame:
+                     hot_rows: int = HOT_ROWS) -> DataFrame:
     """Each patient's encounters in order of (start, encounter_id), with
     ``days_since_previous`` (null for a patient's first encounter)."""
     enc = encounters(appointments, registrations)
-    seq = ordered_with_previous(enc, "patient_id", ["start", "encounter_id"], "start",
-                                hot_rows, ranges)
+    seq = ordered_with_previous(enc, "patient_id", ["start", "encounter_id"], "start", hot_rows)
     gap = (F.unix_micros(F.col("start").cast("timestamp"))
            - F.unix_micros(F.col("prev_start").cast("timestamp"))) / F.lit(86_400_000_000.0)
     return seq.select("patient_id", "seq", "encounter_id", "class", "start",

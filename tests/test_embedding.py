@@ -63,16 +63,37 @@ def test_refine_rules_use_type_families(spark):
     assert got == {("appointment", "ward_name", "Location", "name", None),
                    ("patient_evaluation", "date", "Observation", "effectiveDateTime", None),
                    ("patient_pregnancy", "birth_weight", "Observation", "valueQuantity", "8339-4"),
-                   ("inpatient_registration", "id", "Patient", "id", None),
                    ("patient", "id", "Patient", "id", None)}
 
 
-@pytest.mark.parametrize("job", [jobs.embed_texts, jobs.select_by_similarity, jobs.match_columns,
-                                 jobs.refine_matches, jobs.generate_fhir_mapping,
-                                 jobs.code_diagnoses])
-def test_embedding_jobs_run_on_odd_rows(spark, odd, job):
-    df = job(spark, odd)
-    assert df.count() >= 0
+def test_mapping_prefers_similarity_and_fills_up_by_rules(spark):
+    enc = FixedEncoder({"gender": [1.0, 0.0], "sexe": [1.0, 0.0]}, 2)
+    columns = spark.createDataFrame(
+        [("s", "patient", "sexe", "text", 1), ("s", "patient", "birth_date", "date", 2),
+         ("s", "patient", "zzz", "text", 3)],
+        "source_name string, table_name string, column_name string, data_type string, ordinal int")
+    got = {(r.column_name, r.fhir_resource, r.fhir_field, r.method)
+           for r in embedding.generate_mapping(columns, enc).collect()}
+    assert got == {("sexe", "Patient", "gender", "similarity"),
+                   ("birth_date", "Patient", "birthDate", "rules")}
+
+
+def test_embedding_jobs_on_odd_rows(spark, odd):
+    read = lambda name: spark.read.parquet(f"{odd}/{name}.parquet")
+    texts = {r[0] for r in read("patient_evaluation").select("info_diagnosis").distinct().collect()} - {None}
+    vectors = jobs.embed_texts(spark, odd).collect()
+    assert {r.text for r in vectors if r.kind == "diagnosis"} == texts
+    assert len({(r.kind, r.text) for r in vectors}) == len(vectors)
+    coded = jobs.code_diagnoses(spark, odd).collect()
+    assert {r.diagnosis for r in coded} - {None} == texts
+    assert all(r.code == "UNKNOWN" or r.score > 0.7 for r in coded)
+    tables = {(r.source_name, r.table_name) for r in read("source_tables").collect()}
+    chosen = jobs.select_by_similarity(spark, odd).collect()
+    assert chosen and all((r.source_name, r.table_name) in tables and r.score > 0.599 for r in chosen)
+    matched = {(r.source_name, r.table_name, r.column_name) for r in jobs.match_columns(spark, odd).collect()}
+    refined = {(r.source_name, r.table_name, r.column_name) for r in jobs.refine_matches(spark, odd).collect()}
+    mapped = {(r.source_name, r.table_name, r.column_name) for r in jobs.generate_fhir_mapping(spark, odd).collect()}
+    assert refined and refined <= matched and refined <= mapped
 
 
 def test_code_diagnoses_null_and_unknown(spark):

@@ -9,20 +9,22 @@ from medlake.plans import harmonise as jobs
 
 @pytest.mark.parametrize("hot_rows", [1, 100_000])
 def test_timeline_matches_sql(spark, lake, hot_rows):
-    # hot_rows=1 sends every patient with 2+ encounters through the ranged path.
+    # hot_rows=1 sends every patient with 2+ encounters through the hourly path.
     assert_matches(jobs.patient_timeline(spark, lake, hot_rows=hot_rows), lake,
                    timeline.PATIENT_TIMELINE_SQL)
 
 
-def test_ranged_order_across_many_ranges(spark):
-    # One made-up patient with 50 rows split over 7 ranges; ids break time ties.
+def test_hot_patients_are_ordered_across_hours(spark):
+    # One made-up patient with 50 rows, two an hour but for a last one
+    # dated far in the future; ids break time ties.
     base = dt.datetime(2024, 1, 1)
-    rows = [(1, f"e{i:02d}", base + dt.timedelta(days=i // 2)) for i in range(50)]
+    times = [base + dt.timedelta(minutes=30 * (i // 2)) for i in range(49)] + [dt.datetime(9999, 1, 1)]
+    rows = [(1, f"e{i:02d}", t) for i, t in enumerate(times)]
     rows += [(2, "x", base)]
     df = spark.createDataFrame(rows, "k long, eid string, t timestamp_ntz")
-    out = timeline.ordered_with_previous(df, "k", ["t", "eid"], "t", hot_rows=5, ranges=7)
+    out = timeline.ordered_with_previous(df, "k", ["t", "eid"], "t", hot_rows=5)
     got = sorted((r.k, r.seq, r.eid, r.prev_t) for r in out.collect())
-    expected = [(1, i + 1, f"e{i:02d}", None if i == 0 else base + dt.timedelta(days=(i - 1) // 2))
+    expected = [(1, i + 1, f"e{i:02d}", times[i - 1] if i else None)
                 for i in range(50)] + [(2, 1, "x", None)]
     assert got == sorted(expected)
 
