@@ -14,6 +14,7 @@ import io
 import re
 import zipfile
 import xml.etree.ElementTree as ET
+from urllib.parse import urlsplit
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -128,10 +129,17 @@ def typed_table(rows: DataFrame, columns) -> DataFrame:
     return rows.select(*casts)
 
 
+def table_name(workbook: str, folder: str) -> str:
+    """A workbook's path below ``folder`` without its ending; a slash becomes
+    ``%2F``, so that files of one name in different folders stay apart."""
+    below = workbook.partition(f"{urlsplit(folder).path.rstrip('/')}/")[2] or workbook.rsplit("/", 1)[-1]
+    return re.sub(r"\.xlsx$", "", below).replace("/", "%2F")
+
+
 def ingest_workbooks(spark: SparkSession, path: str, source_name: str, raw_dir: str,
                      sheet: str | None = None) -> DataFrame:
-    """Land every workbook under ``path`` as ``<raw_dir>/<table>`` (table =
-    file base name) and return one catalog entry per workbook."""
+    """Land every workbook under ``path`` as ``<raw_dir>/<table>`` (named
+    by ``table_name``) and return one catalog entry per workbook."""
     cells = read_cells(spark, path, sheet).cache()
     try:
         schema_rows = infer_columns(cells).collect()  # one row per workbook column
@@ -146,7 +154,7 @@ def ingest_workbooks(spark: SparkSession, path: str, source_name: str, raw_dir:
         entries = []
         for p, cols in sorted(by_path.items()):
             cols.sort()
-            table = re.sub(r"\.xlsx$", "", p.rsplit("/", 1)[-1])
+            table = table_name(p, path)
             (typed_table(rows.filter(F.col("path") == p), cols)
              .write.mode("overwrite").parquet(f"{raw_dir.rstrip('/')}/{table}"))
             entries.append((source_name, table, "EXCEL",

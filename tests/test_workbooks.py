@@ -47,3 +47,13 @@ def test_workbooks_land_with_inferred_types(spark, tmp_path):
     back = spark.read.parquet(str(tmp_path / "raw" / "ward_list")).orderBy("id").collect()
     assert [tuple(r) for r in back] == [(1, "Pédiatrie", 12.5, True), (2, None, 3.0, False),
                                         (3, "ICU", 4.0, True)]
+
+
+def test_workbooks_of_one_name_in_different_folders_all_land(spark, tmp_path):
+    for folder, names in (("x", ["A", "B"]), ("y", ["C"])):  # made-up rows
+        (tmp_path / "books" / folder).mkdir(parents=True)
+        write_xlsx(tmp_path / "books" / folder / "list.xlsx", [["name"], *[[n] for n in names]])
+    entries = workbooks.ingest_workbooks(spark, str(tmp_path / "books"), "xl_source", str(tmp_path / "raw"))
+    landed = {r.table_name: sorted(x.name for x in spark.read.parquet(f"{tmp_path}/raw/{r.table_name}").collect())
+              for r in entries.collect()}
+    assert landed == {"x%2Flist": ["A", "B"], "y%2Flist": ["C"]}
