@@ -21,7 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medlake.functions.text import type_family
@@ -166,6 +166,11 @@ def _target(resource, field, code=None):
                     (code if code is not None else F.lit(None).cast("string")).alias("code"))
 
 
+def _own_row_id() -> Column:
+    """True for a column ``id`` outside a table of patients: it numbers the table's own rows."""
+    return (F.lower("column_name") == "id") & ~F.lower("table_name").rlike("(^|_)patients?$")
+
+
 def refine_matches(matches: DataFrame) -> DataFrame:
     """Accept, re-target or reject each match by type family, column name and
     table name.  The first branch for the matched field decides; a failed
@@ -182,8 +187,7 @@ def refine_matches(matches: DataFrame) -> DataFrame:
     is_time = fam.isin("timestamp", "date")
     target = (
         F.when(field == "id",
-               F.when(name.isin("patient", "patient_id")
-                      | ((name == "id") & table.rlike("(^|_)patients?$")), _target("Patient", "id")))
+               F.when(name.isin("patient", "patient_id", "id") & ~_own_row_id(), _target("Patient", "id")))
          .when(field == "name.given", F.when(is_text, _target("Patient", "name.given")))
          .when(field == "valueQuantity",
                F.when(fam.isin("decimal", "float") & quantity.isNotNull(),
@@ -217,7 +221,7 @@ def generate_mapping(columns: DataFrame, encoder=DEFAULT_ENCODER) -> DataFrame:
     refined = (refine_matches(match_columns(columns, encoder=encoder))
                .select(*keys, "fhir_resource", "fhir_field", "code")
                .withColumn("method", F.lit("similarity")))
-    rest = columns.join(refined.select(*keys), keys, "left_anti")
+    rest = columns.where(~_own_row_id()).join(refined.select(*keys), keys, "left_anti")
     return refined.unionByName(map_columns_by_rules(rest).withColumn("method", F.lit("rules")))
 
 

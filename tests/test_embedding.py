@@ -70,7 +70,7 @@ def test_mapping_prefers_similarity_and_fills_up_by_rules(spark):
     enc = FixedEncoder({"gender": [1.0, 0.0], "sexe": [1.0, 0.0]}, 2)
     columns = spark.createDataFrame(
         [("s", "patient", "sexe", "text", 1), ("s", "patient", "birth_date", "date", 2),
-         ("s", "patient", "zzz", "text", 3)],
+         ("s", "patient", "zzz", "text", 3), ("s", "inpatient_registration", "id", "bigint", 1)],
         "source_name string, table_name string, column_name string, data_type string, ordinal int")
     got = {(r.column_name, r.fhir_resource, r.fhir_field, r.method)
            for r in embedding.generate_mapping(columns, enc).collect()}
