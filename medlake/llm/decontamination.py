@@ -10,11 +10,14 @@ shuffled or joined.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from medlake.llm import corpus, text
 from medlake.llm.corpus import stored
@@ -186,37 +189,59 @@ def remove_items(docs: DataFrame, items: DataFrame, window: int = WINDOW, max_co
     """Cut test items out of documents, and drop documents that are mostly test items.
 
     Every hit is cut from the text, from its first to its last word.  A document
-    of which more than ``max_coverage`` of the words lie in hits is dropped.  All
-    columns of docs are kept; documents without a hit come back unchanged.
+    of which more than ``max_coverage`` of the words lie in hits is dropped.  Hits
+    of all items are found on the whole text before anything is cut.  All columns
+    of docs are kept; documents without a hit come back unchanged.
     """
-    place = docs.columns.index("text")
-    for automaton in _automata(docs.sparkSession, items, window):
-        def clean(batches, automaton=automaton):
-            for batch in text.slices(batches, "text"):
-                words, hit, _ = automaton.value.search(batch.column("text"))
-                begins, ends = text.runs(hit, words.first)
-                if not len(begins):
-                    yield batch
-                    continue
-                of = np.searchsorted(words.first, begins, "right") - 1
-                covered = np.bincount(of, ends - begins, batch.num_rows)
-                texts = batch.column("text").to_pylist()
-                cuts: dict[int, list] = {}
-                for row, a, b in zip(of.tolist(), words.start[begins].tolist(), words.end[ends - 1].tolist()):
-                    cuts.setdefault(row, []).append((a - int(words.bounds[row]), b - int(words.bounds[row])))
-                for row, spans in cuts.items():
-                    raw, at, left = texts[row].encode(), 0, []
-                    for a, b in spans:
-                        left.append(raw[at:a])
-                        at = b
-                    texts[row] = b"".join([*left, raw[at:]]).decode()
-                columns = batch.columns
-                columns[place] = pa.array(texts, batch.schema.field(place).type)
-                yield pa.RecordBatch.from_arrays(columns, schema=batch.schema).filter(
-                    pa.array(covered <= max_coverage * words.counts))
-
-        docs = docs.mapInArrow(clean, docs.schema)
-    return docs
+    names, schema = docs.columns, docs.schema
+    place = names.index("text")
+    hits = "_".join(["hits", *names])  # longer than the name of any column, so it is a new one
+
+    def search(batch, automaton):
+        """The words of a batch, and which of them lie in a hit of this automaton or one before it."""
+        words, hit, _ = automaton.value.search(batch.column("text"))
+        if batch.num_columns > len(names):
+            hit |= batch.column(hits).flatten().to_numpy(zero_copy_only=False)
+        return words, hit
+
+    def mark(batches, automaton):
+        for batch in text.slices(batches, "text"):
+            words, hit = search(batch, automaton)
+            marks = pa.ListArray.from_arrays(pa.array(words.first, pa.int32()), pa.array(hit))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(names)], marks], names=[*names, hits])
+
+    def clean(batches, automaton):
+        for batch in text.slices(batches, "text"):
+            words, hit = search(batch, automaton)
+            batch = batch.select(names)
+            begins, ends = text.runs(hit, words.first)
+            if not len(begins):
+                yield batch
+                continue
+            of = np.searchsorted(words.first, begins, "right") - 1
+            covered = np.bincount(of, ends - begins, batch.num_rows)
+            texts = batch.column("text").to_pylist()
+            cuts: dict[int, list] = {}
+            for row, a, b in zip(of.tolist(), words.start[begins].tolist(), words.end[ends - 1].tolist()):
+                cuts.setdefault(row, []).append((a - int(words.bounds[row]), b - int(words.bounds[row])))
+            for row, spans in cuts.items():
+                raw, at, left = texts[row].encode(), 0, []
+                for a, b in spans:
+                    left.append(raw[at:a])
+                    at = b
+                texts[row] = b"".join([*left, raw[at:]]).decode()
+            columns = batch.columns
+            columns[place] = pa.array(texts, batch.schema.field(place).type)
+            yield pa.RecordBatch.from_arrays(columns, schema=batch.schema).filter(
+                pa.array(covered <= max_coverage * words.counts))
+
+    automata = list(_automata(docs.sparkSession, items, window))
+    if not automata:
+        return docs
+    marked = T.StructType([*schema, T.StructField(hits, T.ArrayType(T.BooleanType()))])
+    for automaton in automata[:-1]:
+        docs = stored(docs.mapInArrow(partial(mark, automaton=automaton), marked), "hits")
+    return docs.mapInArrow(partial(clean, automaton=automata[-1]), schema)
 
 
 def contamination_report(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -49,6 +49,27 @@ def test_items_are_cut_out_and_mostly_copied_documents_go(table):
         1: docs[0][1], 3: None, 4: f"w {'x ' * 20}[] and more"}
 
 
+def test_parts_of_the_items_cut_like_all_of_them_at_once(table, monkeypatch):
+    shared = " ".join(f"p{i}" for i in range(12))
+    tails = [" ".join(f"{side}{i}" for i in range(8)) for side in "ab"]
+    items = [(i, f"{shared} {tail}") for i, tail in enumerate(tails)] + [(2, " ".join(f"c{i}" for i in range(20)))]
+    clean = lambda n: " ".join(f"w{i}" for i in range(n))
+    docs = [(i, f"{clean(40)} [{item}] end", "x") for i, item in items]
+    # 30 % of the words lie in each of two items: only together are they too many.
+    docs += [(3, f"{items[0][1]} {clean(26)} {items[2][1]}", "x"), (4, None, "x"), (5, clean(30), "x")]
+
+    def left(limit):
+        monkeypatch.setattr(decontamination, "AUTOMATON_WORDS", limit)
+        got = decontamination.remove_items(table(docs, "doc_id long, text string, hits string"),
+                                           table(items, "item_id long, text string"))
+        assert got.columns == ["doc_id", "text", "hits"]
+        return {r.doc_id: r.text for r in got.collect()}
+
+    whole = {**{i: f"{clean(40)} [] end" for i in range(3)}, 4: None, 5: clean(30)}
+    assert left(1_000_000) == whole
+    assert left(20) == whole
+
+
 def test_no_items_and_no_documents(table):
     docs = table([], "doc_id long, text string")
     items = table([], "item_id long, text string")
