@@ -159,12 +159,18 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, bits: int = BITS) -
 
 
 def remove_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, bits: int = BITS) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group, with all its columns.
+    """Keep one row of each group, with all its columns: the one with the smallest doc_id.
 
-    Rows with a null doc_id are kept, and rows with one doc_id stay or go together.
+    A null doc_id counts as the largest.  Of rows with one doc_id any one may stay.
     """
-    gone = near_duplicates(docs, shingle, bits).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    # Row numbers are stored with the rows, so that every later read finds the same ones.
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "rows")
+    found = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"), shingle, bits)
+    order = F.struct(F.col("id").isNull().alias("last"), "id", "row")
+    kept = (found.select(F.col("doc_id").alias("row"), "component_id")
+            .join(rows.select("row", F.col("doc.doc_id").alias("id")), "row")
+            .groupBy("component_id").agg(F.min(order)["row"].alias("row")))
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def near_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -64,7 +64,11 @@ def test_links_join_all_near_fingerprints(spark, monkeypatch, small):
 def test_one_document_of_each_group_stays(table):
     docs = [(3, "a b c d e", 1), (2, "A b c d e", 2), (9, "something else to read", 3), (None, "a b c d e", 4)]
     got = simhash.remove_near_duplicates(table(docs, "doc_id long, text string, node int")).collect()
-    assert sorted(r.node for r in got) == [2, 3, 4]
+    assert sorted(r.node for r in got) == [2, 3]
+    repeated = docs * 2 + [(None, "only without an id", 5), (None, "only without an id", 5), (9, "a text of its own", 6)]
+    got = simhash.remove_near_duplicates(table(repeated, "doc_id long, text string, node int"))
+    assert got.columns == ["doc_id", "text", "node"]
+    assert sorted(r.node for r in got.collect()) == [2, 3, 5, 6]
     assert simhash.near_duplicates(table([], "doc_id long, text string")).collect() == []
 
 
