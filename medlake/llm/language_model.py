@@ -30,8 +30,9 @@ FOLDS, HELD_OUT = 7, 2
 STATES, CLASS_BITS = 8, 14
 CLASSES = 1 << CLASS_BITS
 END = 0  # the hash that stands for the end of a text
-# The model starts from this many documents; then it is fitted to all in this many passes.
-START_DOCUMENTS, START_ROUNDS, PASSES = 600, 25, 2
+# The model starts from this many documents.  Then it is fitted to all of them, until a
+# pass improves their log-likelihood by no more than this share.
+START_DOCUMENTS, START_ROUNDS, LEAST_GAIN = 600, 25, 1e-4
 FREQUENT = 1 << 17  # words whose counts are broadcast, 2 MB
 HELD = 1 << 20  # distinct words that a task counts before it passes them on
 
@@ -83,6 +84,10 @@ class StateModel:
 
     def counts(self, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Expected counts over the texts, as ``from_counts`` takes them."""
+        return self.expect(classes, first)[0]
+
+    def expect(self, classes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, float]:
+        """Expected counts over the texts, and the log-likelihood of all texts."""
         place, bounds = in_step(first)
         ordered = np.empty_like(classes)
         ordered[place] = classes
@@ -100,7 +105,7 @@ class StateModel:
             later[:n] *= after
         return np.concatenate([
             np.stack([np.bincount(ordered, s, CLASSES + 1) for s in np.ascontiguousarray(state.T)], axis=1),
-            moves * self.move, state[:len(first) - 1].sum(axis=0, keepdims=True)])
+            moves * self.move, state[:len(first) - 1].sum(axis=0, keepdims=True)]), float(np.log(scale).sum())
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -126,24 +131,39 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def baum_welch(docs: DataFrame, model: StateModel, share: np.ndarray) -> StateModel:
-    """One pass of Baum-Welch over all texts; each task adds up its own counts first."""
+def baum_welch(docs: DataFrame, model: StateModel, share: np.ndarray) -> tuple[StateModel, float]:
+    """One pass of Baum-Welch over all texts: the next model, and the log-likelihood under the given one.
+
+    Each task adds up its own counts first.
+    """
     known = docs.sparkSession.sparkContext.broadcast(model)
     names = [f"s{i}" for i in range(STATES)]
 
     def expect(batches):
-        total = np.zeros((CLASSES + STATES + 2, STATES))
+        total = np.zeros((CLASSES + STATES + 3, STATES))  # the last row holds the log-likelihood
         for batch in text.slices(batches, "text"):
             _, classes, first = _tokens(batch.column("text"))
-            total += known.value.counts(classes, first)
+            counts, fit = known.value.expect(classes, first)
+            total[:-1] += counts
+            total[-1, 0] += fit
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), *(pa.array(c.copy()) for c in total.T)],
                                          names=["entry", *names])
 
     rows = (docs.select("text").mapInArrow(expect, "entry long, " + ", ".join(f"{n} double" for n in names))
             .groupBy("entry").agg(*[F.sum(n).alias(n) for n in names]).toArrow())
-    counts = np.zeros((CLASSES + STATES + 2, STATES))
+    counts = np.zeros((CLASSES + STATES + 3, STATES))
     counts[rows.column("entry").to_numpy()] = np.stack([rows.column(n).to_numpy() for n in names], axis=1)
-    return StateModel.from_counts(counts, share)
+    return StateModel.from_counts(counts[:-1], share), float(counts[-1, 0])
+
+
+def fitted(docs: DataFrame, model: StateModel, share: np.ndarray) -> StateModel:
+    """Repeat Baum-Welch over all texts until their log-likelihood stops improving."""
+    last = -np.inf
+    while True:
+        following, fit = baum_welch(docs, model, share)
+        if fit - last <= LEAST_GAIN * abs(fit):
+            return model
+        model, last = following, fit
 
 
 def _begin(docs: DataFrame, share: np.ndarray) -> StateModel:
@@ -178,9 +198,7 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     train_tokens = int(np.sum(by_class.column("n").to_numpy()))
     spread = np.log10(train_tokens + int(np.sum(by_class.column("words").to_numpy())) + 1)
     share = size / size.sum()
-    model = _begin(training, share)
-    for _ in range(PASSES):
-        model = baum_welch(training, model, share)
+    model = fitted(training, _begin(training, share), share)
 
     # The end of a text is certain within its class, so its own count cancels out.
     log_size = np.log10(np.append(size[:-1], max(1, size[-1] - 1)))

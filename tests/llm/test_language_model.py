@@ -63,6 +63,24 @@ def test_forward_and_counts_sum_over_all_paths():
     assert np.allclose(model.counts(classes, first), counts)
 
 
+def test_passes_go_on_until_the_texts_fit_no_better(table, monkeypatch):
+    monkeypatch.setattr(lm, "START_ROUNDS", 0)
+    one_pass, fits = lm.baum_welch, []
+
+    def recorded(*args):
+        model, fit = one_pass(*args)
+        fits.append(fit)
+        return model, fit
+
+    monkeypatch.setattr(lm, "baum_welch", recorded)
+    rng = random.Random(4)
+    sides = ["the a of and to in is it".split(), "der die und zu in ist es ein".split()]
+    docs = table([(i, " ".join(rng.choices(sides[i % 2], k=40))) for i in range(40)], "doc_id long, text string")
+    lm.score(docs, docs)
+    gains = np.diff(fits) / np.abs(fits[1:])
+    assert len(fits) > 3 and (gains[:-1] > lm.LEAST_GAIN).all() and gains[-1] <= lm.LEAST_GAIN
+
+
 def test_nothing_to_learn_from(table):
     schema = "doc_id long, text string"
     got = lm.score(table([(1, "a b"), (2, None)], schema), table([], schema)).collect()
