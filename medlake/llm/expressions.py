@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 # ASCII white space: space, tab, line feed, vertical tab, form feed, return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def word_list(text: Column) -> Column:
@@ -16,5 +15,5 @@ def word_list(text: Column) -> Column:
 
 
 def count_of(text: Column, characters: str) -> Column:
-    """How many characters of the text are among the given ones."""
-    return F.length(text) - F.length(F.translate(text, characters, ""))
+    """How many characters of the text are in the given ranges, written as in a regular expression's brackets."""
+    return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))

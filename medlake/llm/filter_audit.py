@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from medlake.llm import corpus
 from medlake.llm.corpus import looked_up, stored
-from medlake.llm.expressions import CAPITALS, count_of, word_list
+from medlake.llm.expressions import count_of, word_list
 from medlake.session import fresh_run_dir
 from medlake.sources.lake import read_table
 
@@ -30,8 +30,8 @@ def document_filters(text: Column) -> dict[str, Column]:
     words = word_list(text)
     return {"A": F.size(words) < 50,
             "B": 100 * F.size(F.array_distinct(words)) < 65 * F.size(words),
-            "C": 100 * count_of(text, CAPITALS) > 5 * F.length(text),
-            "D": count_of(text, SYMBOLS) > 0}
+            "C": 100 * count_of(text, "A-Z") > 5 * F.length(text),
+            "D": text.rlike(f"[{SYMBOLS}]")}
 
 
 def _later_copies(docs: DataFrame) -> DataFrame:
