@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from medlake.llm import corpus, decontamination, packing, repeats, simhash, toxicity
+from medlake.session import stored
 from medlake.sources.lake import read_table
 
 
@@ -53,5 +54,5 @@ def run(spark: SparkSession, corpus_dir: str) -> DataFrame:
     for number, (_, stage) in enumerate(STAGES):
         docs = stage(spark, docs, corpus_dir)
         if number < len(STAGES) - 1:
-            docs = corpus.stored(docs, "stage")
+            docs = stored(docs, "stage")
     return docs
