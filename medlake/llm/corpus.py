@@ -1,28 +1,16 @@
-"""Reading the corpus tables and keeping intermediate tables in the shared folder."""
+"""Reading the corpus tables and choosing documents to learn from."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medlake.session import fresh_run_dir
 from medlake.sources.lake import read_table
 
 DOCUMENTS, LABELS, PAGES = "documents", "labels", "pages"
 BENCHMARK, EMBEDDINGS = "benchmark", "embeddings"
 
 
-def stored(frame: DataFrame, purpose: str) -> DataFrame:
-    """Write a table to the shared folder and read it back.
-
-    Later steps read the files, whichever executor wrote them, so a lost
-    executor costs no more than its running tasks.
-    """
-    path = fresh_run_dir(frame.sparkSession, purpose)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return read_table(spark, corpus_dir, DOCUMENTS)
 
@@ -44,14 +32,3 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, learn, per_c
     chosen = [rows.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for k in (0, 1)]
     # At most 2 * per_class ids, so the corpus itself is not shuffled.
     return docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("text", "label")
-
-
-def looked_up(rows: DataFrame, keys: list[str], values: DataFrame, spread: int = 64) -> DataFrame:
-    """Join rows to the one row of ``values`` that has their key; rows without one go.
-
-    A key may hold a third of all rows, so its rows are dealt into ``spread`` parts.
-    The value is first joined to the parts of each key, then to the rows.
-    """
-    rows = rows.withColumn("_part", F.pmod(F.xxhash64(*rows.columns), F.lit(spread)).cast("int"))
-    parts = rows.select(*keys, "_part").distinct().join(values, keys)
-    return rows.join(parts, [*keys, "_part"]).drop("_part")

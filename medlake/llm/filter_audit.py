@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medlake.llm import corpus
-from medlake.llm.corpus import looked_up, stored
 from medlake.llm.expressions import count_of, word_list
-from medlake.session import fresh_run_dir
+from medlake.operators.joins import looked_up
+from medlake.session import fresh_run_dir, stored
 from medlake.sources.lake import read_table
 
 SYMBOLS = "#$%&*|"

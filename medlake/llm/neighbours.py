@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medlake.llm import corpus
-from medlake.llm.corpus import stored
-from medlake.llm.graph import connected, local_groups
+from medlake.llm.graph import local_groups
 from medlake.llm.text import whole_groups
+from medlake.operators.groups import connected
+from medlake.session import stored
 from medlake.sources.lake import read_table
 
 COSINE = 0.9

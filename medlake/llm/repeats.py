@@ -29,11 +29,11 @@ WINDOW = 50
 # The sketch has two rows of at most 2**28 counters.  After merging only one bit
 # per counter is left (seen twice or not), so at most 64 MB are broadcast.
 MAX_SKETCH_BITS = 28
-SKETCH_BLOCKS = 64
+# A null doc_id comes after all others.  Its row is told apart by the text's hash.
+_NO_ID = 2**62
 
 _BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 _ROWS = (0xA24BAED4963EE407, 0x9FB21C651E98DF25)
-_LAST = 2**63 - 1
 
 
 def _run_min(values: np.ndarray, n: int) -> np.ndarray:
@@ -60,7 +60,8 @@ def _sketch(docs: DataFrame, window: int) -> tuple[int, np.ndarray]:
     """Merged count-min sketch of all anchors, as one bit per counter: counted twice or more."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = int(np.clip(np.ceil(np.log2(size / 16 + 1)), 12, MAX_SKETCH_BITS))
-    block = (2 << bits) // SKETCH_BLOCKS
+    blocks = 1 << int(np.clip(bits - 18, 4, 10))
+    block = (2 << bits) // blocks
 
     def count(batches):
         for batch in text.slices(batches, "text"):
@@ -71,11 +72,14 @@ def _sketch(docs: DataFrame, window: int) -> tuple[int, np.ndarray]:
             anchors = _anchors(words.hashes(), starts, window)
             new = np.ones(len(starts), bool)
             new[1:] = (anchors[1:] != anchors[:-1]) | (np.diff(starts) > 1)
+            begins = np.zeros(len(words) + 1, bool)
+            begins[words.first] = True
+            new |= begins[starts]                   # runs of different texts count apart
             cells, times = np.unique(_cells(anchors[new], bits), return_counts=True)
             cells = np.repeat(cells, np.minimum(times, 2)).astype(np.int64)
-            edges = np.searchsorted(cells, np.arange(SKETCH_BLOCKS + 1) * block)
+            edges = np.searchsorted(cells, np.arange(blocks + 1) * block)
             yield pa.RecordBatch.from_pydict({
-                "block": pa.array(range(SKETCH_BLOCKS), pa.int32()),
+                "block": pa.array(range(blocks), pa.int32()),
                 "cells": [(cells[a:b] % block).astype(np.uint32).tobytes() for a, b in zip(edges[:-1], edges[1:])]})
 
     def merge(batches):
@@ -90,8 +94,8 @@ def _sketch(docs: DataFrame, window: int) -> tuple[int, np.ndarray]:
                                               "often": [np.packbits(total > 1, bitorder="little").tobytes()]})
 
     merged = (docs.select("text").mapInArrow(count, "block int, cells binary")
-              .repartition(SKETCH_BLOCKS // 4, "block").mapInArrow(merge, "block int, often binary"))
-    often = np.zeros((SKETCH_BLOCKS, block // 8), np.uint8)
+              .repartition(blocks // 4, "block").mapInArrow(merge, "block int, often binary"))
+    often = np.zeros((blocks, block // 8), np.uint8)
     for row in merged.collect():
         often[row.block] = np.frombuffer(row.often, np.uint8)
     return bits, often.ravel()
@@ -124,13 +128,14 @@ def _repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     windows = docs.select("doc", "key", "text").mapInArrow(
         candidates, "run long, check int, doc long, key int, place int")
     first = windows.groupBy("run", "check").agg(F.min("doc").alias("first"))
-    return (windows.join(first, ["run", "check"]).where("doc > first")
+    return (windows.join(first, ["run", "check"]).where(F.col("first") < F.least("doc", F.lit(_NO_ID)))
             .groupBy("doc", "key").agg(F.collect_list("place").alias("places")))
 
 
 def _marked(docs: DataFrame, window: int) -> DataFrame:
     """Each row of docs as a struct, with the places of its repeated windows."""
-    rows = docs.select(F.struct("*").alias("row"), F.coalesce("doc_id", F.lit(_LAST)).alias("doc"),
+    no_id = F.lit(_NO_ID) + F.shiftrightunsigned(F.xxhash64("text"), 2)
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce("doc_id", no_id).alias("doc"),
                        F.hash("text").alias("key"), "text")
     places = _repeated_windows(rows.select("doc", "key", "text"), window)
     return rows.drop("text").join(places, ["doc", "key"], "left").select("row", "places", F.col("row.text").alias("text"))

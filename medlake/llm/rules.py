@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from medlake.llm import corpus
 from medlake.llm.expressions import WHITE_SPACE, count_of, word_list
+from medlake.session import stored
 
 SYMBOLS = r"#*$%\&|<>"
 WINDOW = 5
@@ -128,7 +129,7 @@ def judge(docs: DataFrame, rules: dict[str, Column] | None = None, sample: int =
     rules = usual_rules() if rules is None else rules
     measured = with_statistics(docs)
     share = min(1.0, sample / max(1, docs.count()))
-    order = cheapest_order(corpus.stored(with_statistics(docs.sample(share, seed=1)), "sample"), rules)
+    order = cheapest_order(stored(with_statistics(docs.sample(share, seed=1)), "sample"), rules)
     base = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return measured.withColumn("base_failed", base).withColumn(
         "kept", F.when(F.col("base_failed"), False).otherwise(first_failed(rules, order).isNull()))

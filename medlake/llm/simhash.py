@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medlake.llm import corpus, text
-from medlake.llm.corpus import stored
-from medlake.llm.graph import connected, local_groups
+from medlake.llm.graph import local_groups
+from medlake.operators.groups import connected
+from medlake.session import stored
 
 SHINGLE = 4
 BITS = 4

@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medlake.llm import corpus
-from medlake.llm.corpus import stored
-from medlake.session import fresh_run_dir
+from medlake.session import fresh_run_dir, stored
 from medlake.sources.lake import read_table
 
 # Smaller payloads are always stored: a revisit record would save little.

@@ -2,6 +2,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from medlake.llm import repeats
 
@@ -53,3 +54,24 @@ def test_full_sketch_loses_nothing(table, monkeypatch):
     docs = [(i, " ".join(f"{(i * 7 + j) % 3000}" for j in range(400))) for i in range(60)]
     got = repeats.find_repeats(table(docs, "doc_id long, text string"), 8).collect()
     assert sorted(tuple(r) for r in got) == sorted(brute(docs, 8))
+
+
+def test_texts_without_id_are_told_apart(spark, table):
+    """Two different texts whose 32-bit hashes are equal, both without an id."""
+    texts = spark.range(300_000).selectExpr("concat(repeat('a ', int(id % 7)), id) text")
+    pair = texts.groupBy(F.hash("text")).agg(F.collect_list("text").alias("t")).where(
+        "size(t) > 1 and size(split(t[0], ' ')) != size(split(t[1], ' '))").first().t
+    docs = [(1, "a"), (2, pair[0]), *[(None, t) for t in pair], (None, pair[0])]
+    got = repeats.find_repeats(table(docs, "doc_id long, text string"), 1).collect()
+    assert sorted((tuple(r) for r in got), key=str) == brute(docs, 1)
+
+
+def test_short_equal_texts_repeat(table):
+    got = repeats.find_repeats(table([(1, "x"), (2, "x")], "doc_id long, text string").coalesce(1), 1).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in got) == [(1, 0), (2, 1)]
+
+
+def test_very_common_passage(table):
+    run = " ".join(f"w{i}" for i in range(50))
+    got = repeats.find_repeats(table([(i, f"{run} own{i}") for i in range(3000)], "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.n_removed) for r in got} == {(i, 50 if i else 0) for i in range(3000)}

@@ -6,7 +6,8 @@ import pytest
 import xxhash
 
 from medlake.llm import simhash
-from medlake.llm.graph import connected, local_groups
+from medlake.llm.graph import local_groups
+from medlake.operators.groups import connected
 
 
 def brute_groups(nodes, near):
