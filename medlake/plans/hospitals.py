@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from medlake.operators import mapped
+from medlake.operators import mapped, mapped_pivot
 from medlake.sources import patient_lists
 from medlake.sources.lake import read_table
 
@@ -21,6 +21,30 @@ def run_harmonise_mapped_tables(spark: SparkSession, lake_dir: str, output_path:
     return mapped.keyless_tables(records, mapping)
 
 
+def mapping_coverage_report(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Every landed or mapped column with its meaning, how often it is filled and the field it feeds."""
+    return mapped.mapping_coverage(read_table(spark, lake_dir, "raw_records"), read_table(spark, lake_dir, "column_mapping"))
+
+
+def _pivot_inputs(spark: SparkSession, lake_dir: str) -> list[DataFrame]:
+    return [read_table(spark, lake_dir, name) for name in ("raw_records", "column_mapping", "icd10_terms")]
+
+
+def build_pivot_from_mapping(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The wide patient table of hospitals with their own tables; no rows when no table has a patient key."""
+    pivot = mapped_pivot.build_pivot(*_pivot_inputs(spark, lake_dir))
+    if pivot is None:
+        columns = {"patient_id": "string", **mapped_pivot.FIELDS}
+        return spark.createDataFrame([], ", ".join(f"{name} {kind}" for name, kind in columns.items()))
+    return pivot
+
+
+def run_build_pivot_from_mapping(spark: SparkSession, lake_dir: str, output_path: str) -> bool:
+    """Write the wide patient table as Parquet, replacing the previous one; False, and nothing written,
+    when no table has a patient key."""
+    return mapped_pivot.write_pivot(*_pivot_inputs(spark, lake_dir), output_path)
+
+
 def load_patient_workbooks(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The rows of all patient lists that clinics keep as workbooks, with real dates."""
     return patient_lists.patient_rows(
