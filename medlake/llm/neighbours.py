@@ -5,11 +5,13 @@ top nodes of a cover tree, and every node keeps its covering radius, the distanc
 to its farthest vector.  Two nodes further apart than both radii plus the limit
 hold no pair.  Pairs of nodes that remain are compared in blocks of bounded size:
 each task builds the lower levels of both blocks, with radii that halve from level
-to level, and descends both trees together under the same bound.
+to level, and descends both trees together under the same bound.  Vectors that no
+node covers together with others are compared by plain matrix products.
 
 The result is exact whatever the vectors are.  How much is pruned depends on how
-clustered they are: far-apart clusters never meet, while vectors spread evenly
-over many dimensions must nearly all be compared.
+clustered they are: far-apart clusters never meet.  Vectors spread evenly over many
+dimensions must nearly all be compared, which takes time in the square of their
+number.
 """
 
 from __future__ import annotations
@@ -29,8 +31,12 @@ from medlake.sources.lake import read_table
 COSINE = 0.9
 # The top nodes are chosen among at most this many vectors; all vectors are then
 # assigned to them, so the choice affects speed only.
-TOP_SAMPLE, TOP_NODES = 4096, 24
-BLOCK = 2048
+TOP_SAMPLE, TOP_NODES = 4096, 1024
+# A block holds at most this many vectors, and fewer where they are long.
+BLOCK, BLOCK_VALUES = 8192, 1 << 22
+# A node has at most this many children that cover several vectors.
+CHILDREN = 64
+_SLICE = 1024
 _SLACK = 1e-6  # above the rounding error of a distance, so no bound prunes a pair at the limit
 
 
@@ -49,22 +55,28 @@ def _distance(cosine):
 
 
 class _Tree:
-    """The lower levels of a cover tree over the rows of a matrix of unit vectors."""
-
-    def __init__(self, vectors: np.ndarray, members: np.ndarray, radius: float = 1.0, cosines=None):
-        self.members = members
-        cosines = vectors[members] @ vectors[members].T if cosines is None else cosines
-        near, free = _distance(cosines) <= radius, np.ones(len(members), bool)
-        groups = []
-        for i in range(len(members)):
-            if free[i]:
-                own = np.flatnonzero(near[i] & free)
-                free[own] = False
-                groups.append((i, own))
-        self.centres = members[[i for i, _ in groups]]
-        self.radii = np.array([_distance(cosines[i, own]).max() for i, own in groups]) + _SLACK
-        self.groups = [members[own] for _, own in groups]
-        self.radii[[len(g) == 1 for g in self.groups]] = 0
+    """The lower levels of a cover tree over the rows of a matrix of unit vectors.
+
+    ``groups`` are the rows that a centre covers within the radius, ``single`` the rows
+    left over: those that no other row is near to, or that came after the last centre.
+    """
+
+    def __init__(self, vectors: np.ndarray, members: np.ndarray, radius: float = 1.0):
+        centres, radii, self.groups, single = [], [], [], []
+        left = members
+        while len(left) and len(self.groups) < CHILDREN and len(single) < CHILDREN:
+            away = _distance(vectors[left] @ vectors[left[0]])
+            away[0] = 0
+            own = away <= radius
+            if own.sum() > 1:
+                centres.append(left[0])
+                radii.append(away[own].max() + _SLACK)
+                self.groups.append(left[own])
+            else:
+                single.append(left[:1])
+            left = left[~own]
+        self.single = np.concatenate([*single, left]) if single else left
+        self.centres, self.radii = np.array(centres, np.int64), np.array(radii)
         self.next_radius = radius / 2
         self.children: dict[int, _Tree] = {}
 
@@ -74,26 +86,49 @@ class _Tree:
         return self.children[i]
 
 
-def _pairs(x: np.ndarray, y: np.ndarray, left: _Tree, right: _Tree, cosine: float, found: list) -> None:
+def _matches(x: np.ndarray, a: np.ndarray, b: np.ndarray, cosine: float, found: list) -> None:
+    """Collect the index pairs of two sets of rows at or above ``cosine``."""
+    rough = x.astype(np.float32) if len(x) < 2 * min(len(a), len(b)) else None
+    for start in range(0, len(a), _SLICE):
+        rows = a[start:start + _SLICE]
+        # Single precision is off by less than 1e-4; what it finds is computed again.
+        cosines = rough[rows] @ rough[b].T if rough is not None else x[rows] @ x[b].T
+        p, q = np.nonzero(cosines >= cosine - 1e-4)
+        p, q = rows[p], b[q]
+        near = np.einsum("ij,ij->i", x[p], x[q]) >= cosine
+        found.append((p[near], q[near]))
+
+
+def _pairs(x: np.ndarray, left: _Tree, right: _Tree, cosine: float, found: list) -> None:
     """Descend two trees together and collect the index pairs at or above ``cosine``."""
     limit = _distance(cosine) + _SLACK
-    apart = _distance(x[left.centres] @ y[right.centres].T)
+    _matches(x, left.single, right.single, cosine, found)
+    for centre, radius, group in zip(left.centres, left.radii, left.groups):
+        near = _distance(x[right.single] @ x[centre]) <= limit + radius
+        _matches(x, group, right.single[near], cosine, found)
+    for centre, radius, group in zip(right.centres, right.radii, right.groups):
+        near = _distance(x[left.single] @ x[centre]) <= limit + radius
+        _matches(x, left.single[near], group, cosine, found)
+    apart = _distance(x[left.centres] @ x[right.centres].T)
     for i, j in zip(*(k.tolist() for k in np.nonzero(apart <= limit + left.radii[:, None] + right.radii))):
         a, b = left.groups[i], right.groups[j]
-        if min(len(a), len(b)) > 8 and left.next_radius > 0.1:
-            _pairs(x, y, left.child(x, i), right.child(y, j), cosine, found)
+        if min(len(a), len(b)) > CHILDREN and left.next_radius > 0.1:
+            _pairs(x, left.child(x, i), right.child(x, j), cosine, found)
         else:
-            p, q = np.nonzero(x[a] @ y[b].T >= cosine)
-            found.append((a[p], b[q]))
+            _matches(x, a, b, cosine, found)
+
 
+def _top_nodes(nodes: DataFrame, width: int, cosine: float, block: int) -> tuple[DataFrame, list[tuple]]:
+    """Each vector with its top node (``cell``), and the pairs of nodes that may hold a pair of vectors.
 
-def _blocks(nodes: DataFrame, width: int, cosine: float) -> tuple[DataFrame, DataFrame]:
-    """Each vector's block, and for every block the pairs of blocks it must be compared in."""
-    spark = nodes.sparkSession
+    A pair is (cell, parts, other cell, its parts): a node is dealt into as many parts as
+    it has blocks.
+    """
+    count = nodes.count()
     sample = nodes.select("embedding").limit(TOP_SAMPLE).toArrow()
     points = _unit(sample.column("embedding"), width)
     centres, nearest = [0], _distance(points @ points[0])
-    while len(centres) < min(TOP_NODES, len(points)) and nearest.max() > _distance(cosine):
+    while len(centres) < min(TOP_NODES, -(-count // block), len(points)) and nearest.max() > _distance(cosine):
         centres.append(int(nearest.argmax()))
         nearest = np.minimum(nearest, _distance(points @ points[centres[-1]]))
     centres = points[centres]
@@ -111,21 +146,13 @@ def _blocks(nodes: DataFrame, width: int, cosine: float) -> tuple[DataFrame, Dat
                     "vectors")
     cells = sorted(placed.groupBy("cell").agg(F.count("*").alias("n"), F.max("far").alias("radius")).collect())
     apart, limit = _distance(centres @ centres.T), _distance(cosine) + 2 * _SLACK
-    parts = {c.cell: -(-c.n // BLOCK) for c in cells}
-    block = F.struct("cell", F.pmod(F.xxhash64("node"), F.element_at(
-        F.create_map(*[F.lit(v) for item in parts.items() for v in item]), F.col("cell"))).alias("part"))
-    meet = [(a.cell, i, b.cell, j) for a in cells for b in cells
-            if a.cell <= b.cell and apart[a.cell, b.cell] <= limit + a.radius + b.radius
-            for i in range(parts[a.cell]) for j in range(i if a.cell == b.cell else 0, parts[b.cell])]
-    rows = [(n, *side) for n, (a, i, b, j) in enumerate(meet) for side in {(a, i), (b, j)}]
-    pairs = spark.createDataFrame(rows, "pair int, cell int, part long")
-    return placed.select("node", "copies", "embedding", block.alias("block")).select(
-        "node", "copies", "embedding", "block.*"), pairs
+    return placed, [(a.cell, -(-a.n // block), b.cell, -(-b.n // block)) for a in cells for b in cells
+                    if a.cell <= b.cell and apart[a.cell, b.cell] <= limit + a.radius + b.radius]
 
 
 def _compare(nodes: DataFrame, width: int, cosine: float) -> DataFrame:
     """Per vector and comparison: the number of vectors linked, and one node of its group."""
-    vectors, pairs = _blocks(nodes, width, cosine)
+    vectors, meet = _top_nodes(nodes, width, cosine, max(1, min(BLOCK, BLOCK_VALUES // width)))
 
     def compare(batches):
         for batch in whole_groups(batches, "pair"):
@@ -136,16 +163,17 @@ def _compare(nodes: DataFrame, width: int, cosine: float) -> DataFrame:
     def one(batch):
         node, copies = batch.column("node").to_numpy(), batch.column("copies").to_numpy()
         size = np.diff(batch.column("embedding").offsets.to_numpy())
-        side = batch.column("cell").to_numpy().astype(np.int64) * 2**40 + batch.column("part").to_numpy()
+        second = batch.column("second").to_numpy(zero_copy_only=False)
         x = _unit(batch.column("embedding"), width)
-        left, right = np.flatnonzero(side == side.min()), np.flatnonzero(side != side.min())
+        left, right = np.flatnonzero(~second), np.flatnonzero(second)
+        within = batch.column("within")[0].as_py()
         tree, found = _Tree(x, left), []
-        _pairs(x, x, tree, _Tree(x, right) if len(right) else tree, cosine, found)
+        _pairs(x, tree, tree if within else _Tree(x, right), cosine, found)
         a, b = (np.concatenate([p[k] for p in found] or [np.zeros(0, int)]) for k in (0, 1))
         good = (a != b) & (size[a] == size[b])
         a, b = a[good], b[good]
         total = np.bincount(a, copies[b], len(node))
-        if len(right):  # within one block each pair is found from both ends
+        if not within:  # within one block each pair is found from both ends
             total += np.bincount(b, copies[a], len(node))
         group = local_groups(len(node), a, b)
         linked = np.flatnonzero(total)
@@ -153,8 +181,24 @@ def _compare(nodes: DataFrame, width: int, cosine: float) -> DataFrame:
             [pa.array(node[linked]), pa.array(total[linked].astype(np.int64)), pa.array(node[group[linked]])],
             names=["node", "links", "to"])
 
-    return (vectors.join(F.broadcast(pairs), ["cell", "part"])
-            .repartition(max(1, pairs.select("pair").distinct().count()), "pair").sortWithinPartitions("pair")
+    # At most TOP_NODES squared pairs of nodes; their blocks are paired by Spark.
+    pairs = nodes.sparkSession.createDataFrame(meet, "cell int, parts int, other int, other_parts int")
+    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    one_side = vectors.join(F.broadcast(pairs), "cell").select(
+        "node", "copies", "embedding", "cell", "other", part.alias("i"),
+        F.explode(F.sequence(F.when(F.col("cell") == F.col("other"), part).otherwise(0), F.col("other_parts") - 1)).alias("j"),
+        F.lit(False).alias("second"))
+    mirrored = pairs.select(F.col("other").alias("cell"), F.col("other_parts").alias("parts"), F.col("cell").alias("first"),
+                            F.col("parts").alias("first_parts"))
+    last = F.when(F.col("cell") == F.col("first"), part).otherwise(F.col("first_parts")) - 1
+    other_side = vectors.join(F.broadcast(mirrored), "cell").where(last >= 0).select(
+        "node", "copies", "embedding", F.col("first").alias("cell"), F.col("cell").alias("other"),
+        F.explode(F.sequence(F.lit(0), last)).alias("i"), part.alias("j"), F.lit(True).alias("second"))
+    blocks = [a * b if c != d else a * (a + 1) // 2 for c, a, d, b in meet]
+    return (one_side.union(other_side)
+            .select("node", "copies", "embedding", "second", F.xxhash64("cell", "i", "other", "j").alias("pair"),
+                    ((F.col("cell") == F.col("other")) & (F.col("i") == F.col("j"))).alias("within"))
+            .repartition(min(sum(blocks), 20_000), "pair").sortWithinPartitions("pair")
             .mapInArrow(compare, "node long, links long, to long"))
 
 

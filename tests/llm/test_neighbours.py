@@ -40,6 +40,18 @@ def test_links_and_groups_equal_all_pairs(table, monkeypatch, block):
     assert sorted((tuple(r) for r in got), key=str) == brute(rows, 0.9)
 
 
+def test_far_apart_clusters_do_not_meet(table, monkeypatch):
+    rng = np.random.default_rng(2)
+    centres = np.eye(40)[:20]
+    rows = [(i, c.tolist()) for i, c in enumerate(np.repeat(centres, 30, axis=0) + rng.normal(size=(600, 40)) * 0.02)]
+    nodes = table([(i, 1, v) for i, v in rows], "node long, copies long, embedding array<double>")
+    _, meet = neighbours._top_nodes(nodes, 40, 0.9, 30)
+    assert len(meet) == 20  # each cluster with itself alone, out of 210 pairs
+    monkeypatch.setattr(neighbours, "BLOCK", 30)
+    got = neighbours.near_vectors(table(rows, "vec_id long, embedding array<double>"), 0.9).collect()
+    assert {(r.vec_id, r.n_links, r.component_id) for r in got} == {(i, 29, i - i % 30) for i in range(600)}
+
+
 def test_no_vectors(table):
     assert neighbours.near_vectors(table([], "vec_id long, embedding array<float>")).collect() == []
     rows = [(1, None), (2, [0.0])]
