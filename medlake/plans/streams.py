@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from medlake.session import fresh_run_dir
-from medlake.sources.lake import table_path
+from medlake.sources.lake import read_table, table_path
 from medlake.streaming import jobs
 
 
@@ -19,7 +19,7 @@ def upsert_evaluations_stream(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Stream raw evaluations into the curated table; return its current version."""
     out = fresh_run_dir(spark, "upsert-stream")
     jobs.upsert_evaluations(spark, _glob(lake_dir, "patient_evaluation"), out)
-    return jobs.curated_evaluations(spark, out)
+    return jobs.curated_evaluations(spark, out, jobs.ddl(read_table(spark, lake_dir, "patient_evaluation").schema))
 
 
 def latest_measure_points_stream(spark: SparkSession, lake_dir: str) -> DataFrame:

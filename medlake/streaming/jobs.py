@@ -1,4 +1,11 @@
-"""Streaming jobs over raw clinical record versions."""
+"""Streaming jobs over raw clinical record versions.
+
+Rows arrive in any order and split into any batches.  Each job keeps the latest
+version of every record in a bucketed table beside the stream's offsets, in the
+checkpoint folder.  A batch reads and rewrites only the buckets it has rows for, and
+what it changes in the result follows from the versions it replaces.  Batches are
+told apart by their number, never by a clock.
+"""
 
 from __future__ import annotations
 
@@ -6,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medlake.operators import dashboard, reports
-from medlake.operators.versions import latest_versions
-from medlake.streaming.versions import previous_version, publish, read_current
+from medlake.streaming.versions import BucketedTable, previous_version, publish, read_current
 
 
-def _ddl(df: DataFrame) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+def ddl(schema) -> str:
+    """A schema as text."""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
 def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None):
@@ -31,134 +38,105 @@ def _run(query_writer, checkpoint: str, available_now: bool = True):
     return q
 
 
-# ------------------------------------------------------------ upsert stream
+def _state(spark: SparkSession, out_dir: str, name: str, schema: str, keys: list[str], **options) -> BucketedTable:
+    return BucketedTable(spark, f"{out_dir}/checkpoint/tables/{name}", schema, keys, **options)
+
 
-def merge_batch(current: DataFrame, batch: DataFrame, key: str = "id",
-                version: str = "write_date") -> DataFrame:
-    """The curated table after merging a batch of raw versions.
+# ------------------------------------------------------------ upsert stream
 
-    The batch is reduced to its latest version per key; a batch row replaces
-    the stored row only when its version is larger (a replayed batch changes
-    nothing).  Stored rows are only filtered by an anti join against the
-    replaced keys, never re-sorted, and the (small) batch side of both joins
-    is broadcast by adaptive execution from its measured size."""
-    incoming = latest_versions(batch)
-    stored = current.select(key, F.col(version).alias("_stored"))
-    newer = (incoming.join(stored, key, "left")
-             .filter(F.col("_stored").isNull() | (F.col(version) > F.col("_stored")))
-             .drop("_stored"))
-    return (current.join(newer.select(key), key, "left_anti")
-            .unionByName(newer))
+def _curated(spark: SparkSession, out_dir: str, schema: str, buckets: int) -> BucketedTable:
+    return BucketedTable(spark, f"{out_dir}/curated", schema, ["id"], buckets=buckets)
 
 
 def upsert_evaluations(spark: SparkSession, source_path: str, out_dir: str,
-                       max_files_per_trigger: int | None = None, available_now: bool = True):
+                       max_files_per_trigger: int | None = None, available_now: bool = True, buckets: int = 16):
     """Merge streamed evaluation versions into a curated table keyed by id.
 
-    Each batch's curated version is the latest version per id of the
-    previous version plus the batch: an incoming row replaces a stored one
-    only when its write_date is larger, and replaying a batch rewrites the
-    same version.  Returns the streaming query."""
+    An incoming row replaces a stored one only when its write_date is larger, and
+    replaying a batch writes the same files again.  Returns the streaming query."""
     schema = spark.read.parquet(source_path).schema
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    curated = f"{out_dir}/curated"
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = previous_version(batch.sparkSession, curated, batch_id, ddl)
-        publish(merge_batch(prev, batch), curated, batch_id)
-
+    curated = _curated(spark, out_dir, ddl(schema), buckets)
     stream = read_stream(spark, source_path, schema, max_files_per_trigger)
-    return _run(stream.writeStream.foreachBatch(merge), f"{out_dir}/checkpoint", available_now)
+    return _run(stream.writeStream.foreachBatch(curated.merge), f"{out_dir}/checkpoint", available_now)
 
 
-def curated_evaluations(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_current(spark, f"{out_dir}/curated")
+def curated_evaluations(spark: SparkSession, out_dir: str, schema: str, buckets: int = 16) -> DataFrame:
+    return _curated(spark, out_dir, schema, buckets).read()
 
 
 # ------------------------------------------------------- latest hb points
 
+READING = "id bigint, patient_id bigint, date timestamp_ntz, hb double, write_date timestamp_ntz"
+POINT = "patient_id bigint, part int, evaluation_id bigint, ts timestamp_ntz, value double"
+# A patient's readings are kept in this many parts, since one patient may own a large share of all.
+PATIENT_PARTS = 8
+
+
+def _readings(spark: SparkSession, out_dir: str, buckets: int) -> tuple[BucketedTable, BucketedTable, BucketedTable]:
+    """Each evaluation's latest version; all readings by patient; and the latest ones of every part of a patient."""
+    by_patient = ["patient_id", "part"]
+    return (_state(spark, out_dir, "evaluations", READING, ["id"], buckets=buckets),
+            _state(spark, out_dir, "readings", f"{READING}, part int, held boolean", ["patient_id", "id"],
+                   bucket_by=by_patient, buckets=buckets),
+            _state(spark, out_dir, "points", POINT, ["patient_id", "evaluation_id"], bucket_by=by_patient, buckets=buckets))
+
+
 def latest_points_stream(spark: SparkSession, source_path: str, out_dir: str,
-                         max_files_per_trigger: int | None = None, available_now: bool = True):
+                         max_files_per_trigger: int | None = None, available_now: bool = True, buckets: int = 16):
     """Keep each patient's latest twenty haemoglobin points up to date.
 
-    The curated evaluation versions are the state (a later version can move
-    or remove a point, bringing an older one back into the top twenty); after
-    each batch the points of the patients touched by the batch are
-    recomputed from the curated table and merged into the published points.
-    """
+    A later version can change a reading, take it away or give it to another patient,
+    which brings an older one back into the latest twenty.  So all readings are kept by
+    patient.  A reading that was taken away stays as a row that no longer holds."""
     schema = spark.read.parquet(source_path).schema
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    curated, points = f"{out_dir}/curated", f"{out_dir}/points"
-    points_ddl = "patient_id bigint, idx int, evaluation_id bigint, ts timestamp_ntz, value double"
+    evaluations, readings, points = _readings(spark, out_dir, buckets)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        prev = previous_version(s, curated, batch_id, ddl)
-        publish(merge_batch(prev, batch), curated, batch_id)
-        merged = s.read.parquet(f"{curated}/v={batch_id}")
-        # Patients whose points may change: those of the batch's rows and
-        # those the replaced versions pointed to.
-        touched = (batch.select("patient_id")
-                   .unionByName(prev.join(batch.select("id").distinct(), "id", "left_semi")
-                                .select("patient_id"))
-                   .filter(F.col("patient_id").isNotNull()).distinct())
-        fresh = dashboard.latest_hb_points(merged.join(touched, "patient_id", "left_semi"))
-        old = previous_version(s, points, batch_id, points_ddl)
-        publish(old.join(touched, "patient_id", "left_anti").unionByName(fresh), points, batch_id)
+        batch = batch.select("id", "patient_id", "date", "hb", "write_date")
+        changes = evaluations.changes(batch, batch_id)
+        part = F.pmod(F.xxhash64("id"), F.lit(PATIENT_PARTS)).cast("int")
+        complete = F.col("date").isNotNull() & F.col("hb").isNotNull()
+        gone = changes.where("old.patient_id is not null and not old.patient_id <=> new.patient_id").select(
+            "old.id", "old.patient_id", "old.date", "old.hb", "new.write_date", F.lit(False).alias("held"))
+        here = changes.select("new.*").where("patient_id is not null").withColumn("held", complete)
+        moved = here.unionByName(gone).withColumn("part", part)
+        touched = readings.touched(moved)
+        readings.merge(moved, batch_id)
+        held = readings.read(only=touched).where("held")
+        latest = dashboard.latest_points(held.withColumn("key", F.struct("patient_id", "part")), "key", "date", "id", "hb")
+        points.replace(latest.select("key.*", "evaluation_id", "ts", "value"), batch_id, touched)
+        evaluations.merge(batch, batch_id)
 
     stream = read_stream(spark, source_path, schema, max_files_per_trigger)
     return _run(stream.writeStream.foreachBatch(step), f"{out_dir}/checkpoint", available_now)
 
 
-def current_points(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_current(spark, f"{out_dir}/points")
+def current_points(spark: SparkSession, out_dir: str, buckets: int = 16) -> DataFrame:
+    """Each patient's latest points: at most twenty from every part of the patient's readings."""
+    points = _readings(spark, out_dir, buckets)[2].read()
+    return dashboard.latest_points(points, "patient_id", "ts", "evaluation_id", "value")
 
 
 # ------------------------------------------------------ activity stream
 
+RECORD = "kind string, id bigint, write_date timestamp_ntz, month timestamp, ward_name string"
 COUNTS_SCHEMA = "kind string, month timestamp, ward_name string, n long"
 
 
-def _count_changes(records: DataFrame) -> DataFrame:
-    """(kind, month, ward_name, n) count changes of the records touched in a
-    micro-batch.  Each record carries all its versions seen so far, each with
-    the time of the micro-batch it arrived in; versions older than the
-    current batch give the record's latest version before the batch, all
-    versions its latest version now.  A record whose latest version changed
-    leaves its old group (-1) and joins its new one (+1)."""
-    fields = lambda v: F.struct(v["write_date"].alias("w"), v["month"].alias("m"),
-                                v["ward_name"].alias("g"))
-    now = F.array_max(F.transform("versions", lambda v: v["arrived"]))
-    before = F.filter("versions", lambda v: v["arrived"] < now)
-    latest_before = F.array_max(F.transform(before, fields))
-    latest_now = F.array_max(F.transform("versions", fields))
-    r = records.select("kind", latest_before.alias("b"), latest_now.alias("a"))
-    moved = F.col("b").isNotNull() & (F.col("b.w") < F.col("a.w"))
-    new = F.col("b").isNull()
-    return (r.filter(new | moved)
-             .select("kind", F.inline(F.when(moved, F.array(
-                 F.struct(F.col("b.m").alias("month"), F.col("b.g").alias("ward_name"),
-                          F.lit(-1).cast("long").alias("n")),
-                 F.struct(F.col("a.m").alias("month"), F.col("a.g").alias("ward_name"),
-                          F.lit(1).cast("long").alias("n"))))
-                 .otherwise(F.array(F.struct(F.col("a.m").alias("month"),
-                                             F.col("a.g").alias("ward_name"),
-                                             F.lit(1).cast("long").alias("n")))))))
+def _count_changes(changes: DataFrame) -> DataFrame:
+    """(kind, month, ward_name, n): a changed record leaves its old group (-1) and joins its new one (+1)."""
+    group = ("kind", "month", "ward_name")
+    return changes.select(*[f"new.{c}" for c in group], F.lit(1).cast("long").alias("n")).union(
+        changes.where("old is not null").select(*[f"old.{c}" for c in group], F.lit(-1).cast("long").alias("n")))
 
 
 def activity_stream(spark: SparkSession, evaluations_path: str, registrations_path: str,
                     out_dir: str, max_files_per_trigger: int | None = None,
-                    available_now: bool = True):
+                    available_now: bool = True, buckets: int = 16):
     """Keep the monthly activity report current as raw rows stream in.
 
-    Record state lives in Spark's state store through a streaming
-    aggregation keyed by record: the set of its versions, each tagged with
-    the micro-batch time it arrived in (``current_timestamp`` is fixed per
-    micro-batch and kept in the offset log, so a replayed batch sees the
-    same value).  In update mode only records touched by a batch are
-    emitted; their count changes are added to per-side (month, ward) counts
-    and the report is published after each batch.  Work per batch grows
-    with the batch, not with the table, and everything runs in the JVM."""
+    The report is small; it is the sum of the changes of all batches and is published
+    whole after each one."""
     ev_schema = spark.read.parquet(evaluations_path).schema
     ir_schema = spark.read.parquet(registrations_path).schema
 
@@ -170,19 +148,17 @@ def activity_stream(spark: SparkSession, evaluations_path: str, registrations_pa
                  "consultation", "date")
     ir = records(read_stream(spark, registrations_path, ir_schema, max_files_per_trigger),
                  "hospitalization", "admission_date")
-    versions = (ev.unionByName(ir).withColumn("arrived", F.current_timestamp())
-                .groupBy("kind", "id")
-                .agg(F.collect_set(F.struct("write_date", "month", "ward_name", "arrived"))
-                      .alias("versions")))
     counts_dir, report_dir = f"{out_dir}/counts", f"{out_dir}/report"
+    latest = _state(spark, out_dir, "records", RECORD, ["kind", "id"], buckets=buckets)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         prev = previous_version(s, counts_dir, batch_id, COUNTS_SCHEMA)
-        counts = (prev.unionByName(_count_changes(batch))
+        counts = (prev.unionByName(_count_changes(latest.changes(batch, batch_id)))
                   .groupBy("kind", "month", "ward_name").agg(F.sum("n").alias("n"))
                   .filter(F.col("n") != 0))
         publish(counts, counts_dir, batch_id)
+        latest.merge(batch, batch_id)
         counts = s.read.schema(COUNTS_SCHEMA).parquet(f"{counts_dir}/v={batch_id}")
         side = lambda kind, name: (counts.filter(F.col("kind") == kind)
                                    .select("month", "ward_name", F.col("n").alias(name)))
@@ -190,8 +166,7 @@ def activity_stream(spark: SparkSession, evaluations_path: str, registrations_pa
                                         side("hospitalization", "hospitalization_count")),
                 report_dir, batch_id)
 
-    writer = versions.writeStream.outputMode("update").foreachBatch(step)
-    return _run(writer, f"{out_dir}/checkpoint", available_now)
+    return _run(ev.unionByName(ir).writeStream.foreachBatch(step), f"{out_dir}/checkpoint", available_now)
 
 
 def current_report(spark: SparkSession, out_dir: str) -> DataFrame:
