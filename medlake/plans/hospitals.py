@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from medlake.operators import mapped, mapped_pivot
-from medlake.sources import patient_lists
+from medlake.session import fresh_run_dir
+from medlake.sources import patient_lists, workbooks
 from medlake.sources.lake import read_table
 
 
@@ -60,3 +61,11 @@ def run_load_patient_workbooks(spark: SparkSession, lake_dir: str, raw_dir: str)
     (decoded.selectExpr("*", "if(error is null, 'rows', 'errors') as result")
      .write.mode("overwrite").partitionBy("result").parquet(path))
     return patient_lists.unreadable(spark.read.parquet(path))
+
+
+def ingest_workbooks(spark: SparkSession, lake_dir: str, raw_dir: str | None = None) -> DataFrame:
+    """Land every workbook as a raw table of its own, with its own columns; one catalog entry per workbook.
+
+    Without ``raw_dir`` the tables go to a new folder under the shared one."""
+    return workbooks.land_workbooks(read_table(spark, lake_dir, "workbook_files"), "patient_spreadsheets",
+                                    raw_dir or fresh_run_dir(spark, "workbooks"), patient_lists.SHEET)

@@ -6,16 +6,13 @@ becomes a row with its error and the others go on.
 
 from __future__ import annotations
 
-import datetime
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medlake.sources.workbooks import decode_xlsx
+from medlake.sources.workbooks import DAY_ZERO, decode_xlsx, from_days
 
 SHEET = "PatientList"
-DAY_ZERO = datetime.datetime(1899, 12, 30)
 TYPES = {"name": "string", "birth_date": "date", "admission_date": "timestamp_ntz", "weight": "double",
          "ward_name": "string"}
 ROW = "path string, row_number int, name string, birth_date double, admission_date double, weight double, ward_name string, error string"
@@ -33,7 +30,7 @@ def _list_rows(path: str, content: bytes):
         elif column in place:
             name = place[column]
             if TYPES[name] != "string":
-                value = float(value) if kind == "n" else None
+                value = float(value) if kind in ("n", "d") else None
             if value is not None:
                 rows.setdefault(row, {})[name] = value
     if not found:
@@ -57,13 +54,12 @@ def decode_patient_lists(files: DataFrame) -> DataFrame:
                     {"row_number": "Int32", "birth_date": "float64", "admission_date": "float64", "weight": "float64"})
 
     zero = F.lit(DAY_ZERO).cast("timestamp_ntz")
-    seconds = F.round(F.col("admission_date") * 86400).cast("long")
     number = lambda c: F.when(~F.isnan(c), F.col(c))
     return (files.select("path", "content").mapInPandas(decode, ROW)
             .withColumns({c: number(c) for c in ("birth_date", "admission_date", "weight")})
             .select("path", "row_number", "name",
                     F.date_add(F.to_date(zero), F.floor("birth_date").cast("int")).alias("birth_date"),
-                    (zero + F.make_dt_interval(secs=seconds)).alias("admission_date"),
+                    from_days(F.col("admission_date")).alias("admission_date"),
                     "weight", "ward_name", "error"))
 
 

@@ -1,15 +1,16 @@
 """Spreadsheet sources: ``.xlsx`` workbooks landed as raw tables.
 
-Workbooks are read with Spark's ``binaryFile`` source and decoded on the
-executors (an ``.xlsx`` file is a zip of XML parts), one cell per output row:
-(path, row, column, value, kind).  Column names come from the header row and
-column types are inferred by aggregating over all cells of a column, so a
-folder of many workbooks is decoded in parallel and nothing but the small
-per-workbook schema reaches the driver.
+Workbooks are decoded on the executors (an ``.xlsx`` file is a zip of XML parts),
+one cell per output row: (path, row, column, value, kind).  Rows of a sheet are read
+one at a time.  Column names come from the header row and column types are inferred
+by aggregating over all cells of a column, so many workbooks are decoded in parallel
+and nothing but the small per-workbook schema reaches the driver.  A file that cannot
+be read becomes a catalog entry with its error, and the others are landed.
 """
 
 from __future__ import annotations
 
+import datetime
 import io
 import re
 import zipfile
@@ -17,12 +18,17 @@ import xml.etree.ElementTree as ET
 from urllib.parse import urlsplit
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from medlake.session import fresh_run_dir, stored
+
 _NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 CELL_SCHEMA = "path string, sheet string, row int, col int, value string, kind string"
+DAY_ZERO = datetime.datetime(1899, 12, 30)
+# Numbers of the built-in formats that show a date or a time of day.
+DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 
 
 def _col_index(ref: str) -> int:
@@ -33,8 +39,24 @@ def _col_index(ref: str) -> int:
     return n
 
 
+def _dated_styles(styles: bytes) -> set[int]:
+    """The cell styles whose number format shows a date."""
+    root = ET.fromstring(styles)
+    dated = set(DATE_FORMATS)
+    for form in root.iter(f"{_NS}numFmt"):
+        # Letters in quotes or brackets, or after a backslash, are text or colours.
+        code = re.sub(r'"[^"]*"|\\.|\[[^\]]*\]', "", form.get("formatCode", ""))
+        if re.search("[ymdhs]", code, re.IGNORECASE) and "general" not in code.lower():
+            dated.add(int(form.get("numFmtId")))
+    formats = root.find(f"{_NS}cellXfs")
+    return {i for i, xf in enumerate(formats if formats is not None else []) if int(xf.get("numFmtId", 0)) in dated}
+
+
 def decode_xlsx(path: str, content: bytes, sheet: str | None = None):
-    """Cells of one worksheet (the first, or the one named ``sheet``)."""
+    """Cells of one worksheet (the first, or the one named ``sheet``).
+
+    The kind is s for texts, n for numbers, d for days since 1899-12-30, b for true or
+    false, and e for errors."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         names = set(z.namelist())
         shared = []
@@ -52,9 +74,14 @@ def decode_xlsx(path: str, content: bytes, sheet: str | None = None):
             return
         target = rels.get(chosen[1], "worksheets/sheet1.xml").lstrip("/")
         part = target if target.startswith("xl/") else f"xl/{target}"
-        for row in ET.fromstring(z.read(part)).iter(f"{_NS}row"):
+        dated = _dated_styles(z.read("xl/styles.xml")) if "xl/styles.xml" in names else set()
+        for _, row in ET.iterparse(z.open(part)):
+            if row.tag != f"{_NS}row":
+                continue
             for c in row.iter(f"{_NS}c"):
                 kind = c.get("t", "n")
+                if kind == "n" and int(c.get("s", 0)) in dated:
+                    kind = "d"
                 v = c.find(f"{_NS}v")
                 if kind == "inlineStr":
                     value = "".join(t.text or "" for t in c.iter(f"{_NS}t"))
@@ -67,24 +94,41 @@ def decode_xlsx(path: str, content: bytes, sheet: str | None = None):
                 ref = c.get("r")
                 yield (path, chosen[0], int(re.sub(r"[A-Z]+", "", ref)), _col_index(ref),
                        value, "s" if kind in ("s", "inlineStr", "str") else kind)
+            row.clear()
+
 
+def workbook_files(spark: SparkSession, path: str) -> DataFrame:
+    """The workbooks under ``path`` (a folder or glob): path and content."""
+    return (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
+            .option("recursiveFileLookup", "true").load(path).select("path", "content"))
 
-def read_cells(spark: SparkSession, path: str, sheet: str | None = None) -> DataFrame:
-    """All cells of the workbooks under ``path`` (a folder or glob)."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
-             .option("recursiveFileLookup", "true").load(path).select("path", "content"))
 
+def from_days(days: Column) -> Column:
+    """The time, to the nearest second, of a number of days since 1899-12-30."""
+    return F.lit(DAY_ZERO).cast("timestamp_ntz") + F.make_dt_interval(secs=F.round(days * 86400).cast("long"))
+
+
+def read_cells(files: DataFrame, sheet: str | None = None) -> DataFrame:
+    """All cells of workbooks (path, content), and one row of kind ``unreadable`` per file that fails.
+
+    Dates are given as text, such as 2024-05-01 00:00:00."""
     def decode(batches):
         for pdf in batches:
-            rows = [cell for p, c in zip(pdf["path"], pdf["content"])
-                    for cell in decode_xlsx(p, bytes(c), sheet)]
-            yield pd.DataFrame(rows, columns=["path", "sheet", "row", "col", "value", "kind"])
+            for path, content in zip(pdf["path"], pdf["content"]):
+                try:
+                    rows = list(decode_xlsx(path, bytes(content), sheet))
+                except Exception as error:  # whatever is wrong with one file, the others are loaded
+                    rows = [(path, None, None, None, f"{type(error).__name__}: {error}", "unreadable")]
+                yield pd.DataFrame(rows, columns=["path", "sheet", "row", "col", "value", "kind"]).astype(
+                    {"row": "Int32", "col": "Int32"})
 
-    return files.mapInPandas(decode, CELL_SCHEMA)
+    day = from_days(F.when(F.col("kind") == "d", F.col("value").try_cast("double"))).cast("string")
+    return files.select("path", "content").mapInPandas(decode, CELL_SCHEMA).withColumn("value", F.coalesce(day, "value"))
 
 
 _SPARK_TYPE_NAMES = {"bigint": "LongType()", "double": "DoubleType()",
-                     "boolean": "BooleanType()", "string": "StringType()"}
+                     "boolean": "BooleanType()", "string": "StringType()", "date": "DateType()",
+                     "timestamp_ntz": "TimestampNTZType()"}
 
 
 def infer_columns(cells: DataFrame) -> DataFrame:
@@ -98,11 +142,15 @@ def infer_columns(cells: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("kind") == "n").alias("numeric"),
         F.count_if((F.col("kind") == "n") & integral).alias("integral"),
-        F.count_if(F.col("kind") == "b").alias("boolean"))
+        F.count_if(F.col("kind") == "b").alias("boolean"),
+        F.count_if(F.col("kind") == "d").alias("dated"),
+        F.count_if((F.col("kind") == "d") & F.col("value").endswith(" 00:00:00")).alias("days"))
     typ = (F.when(F.col("n").isNull() | (F.col("n") == 0), "string")
             .when(F.col("integral") == F.col("n"), "bigint")
             .when(F.col("numeric") == F.col("n"), "double")
             .when(F.col("boolean") == F.col("n"), "boolean")
+            .when(F.col("days") == F.col("n"), "date")
+            .when(F.col("dated") == F.col("n"), "timestamp_ntz")
             .otherwise("string"))
     return header.join(stats, ["path", "col"], "left").select("path", "col", "name",
                                                               typ.alias("type"))
@@ -129,42 +177,66 @@ def typed_table(rows: DataFrame, columns) -> DataFrame:
     return rows.select(*casts)
 
 
-def table_name(workbook: str, folder: str) -> str:
+def table_name(workbook: str, folder: str = "") -> str:
     """A workbook's path below ``folder`` without its ending; a slash becomes
     ``%2F``, so that files of one name in different folders stay apart."""
-    below = workbook.partition(f"{urlsplit(folder).path.rstrip('/')}/")[2] or workbook.rsplit("/", 1)[-1]
-    return re.sub(r"\.xlsx$", "", below).replace("/", "%2F")
+    below = workbook.partition(f"{urlsplit(folder).path.rstrip('/')}/")[2] if folder else workbook.strip("/")
+    return re.sub(r"\.xlsx$", "", below or workbook.rsplit("/", 1)[-1]).replace("/", "%2F")
+
+
+def _distinct_names(columns: list[tuple]) -> list[tuple]:
+    """Number the columns whose name, ignoring case, an earlier one has already."""
+    seen, out = set(), []
+    for col, name, kind in sorted(columns):
+        name = name if name.lower() not in seen else f"{name}_{col}"
+        seen.add(name.lower())
+        out.append((col, name, kind))
+    return out
+
+
+def land_workbooks(files: DataFrame, source_name: str, raw_dir: str, sheet: str | None = None,
+                   folder: str = "") -> DataFrame:
+    """Land every workbook (path, content) as ``<raw_dir>/<table>``, named by ``table_name``.
+
+    Returns one catalog entry per workbook; one that cannot be read, or has no header
+    row in that sheet, has an ``error`` and no table.
+    """
+    spark = files.sparkSession
+    cells = stored(read_cells(files, sheet), "workbook-cells")
+    by_path: dict[str, list] = {}
+    for r in infer_columns(cells.where("kind != 'unreadable'")).collect():  # one row per workbook column
+        by_path.setdefault(r.path, []).append((r.col, r.name, r.type))
+    errors = {r.path: r.value for r in cells.where("kind = 'unreadable'").select("path", "value").collect()}
+    listed = sorted(r.path for r in files.select("path").collect())
+    entries = []
+    if by_path:
+        width = max(c for cols in by_path.values() for c, _, _ in cols)
+        numbers = {p: i for i, p in enumerate(sorted(by_path))}
+        number = spark.createDataFrame(list(numbers.items()), "path string, book int")
+        path = fresh_run_dir(spark, "workbook-rows")
+        # A folder per workbook, so that each table below reads its own rows only.
+        rows = workbook_rows(cells, width).join(number, "path").drop("path")
+        rows.repartition("book").write.partitionBy("book").parquet(path)
+        rows = spark.read.schema(rows.schema).parquet(path)
+        counts = dict(rows.groupBy("book").count().collect())
+    for p in listed:
+        table = table_name(p, folder)
+        if p not in by_path:
+            entries.append((source_name, table, "EXCEL", None, None, errors.get(p, "no header row")))
+            continue
+        cols = _distinct_names(by_path[p])
+        (typed_table(rows.where(F.col("book") == numbers[p]), cols)
+         .write.mode("overwrite").parquet(f"{raw_dir.rstrip('/')}/{table}"))
+        entries.append((source_name, table, "EXCEL", [(name, _SPARK_TYPE_NAMES[t]) for _, name, t in cols],
+                        int(counts.get(numbers[p], 0)), None))
+    return spark.createDataFrame(entries, ENTRY_SCHEMA)
 
 
 def ingest_workbooks(spark: SparkSession, path: str, source_name: str, raw_dir: str,
                      sheet: str | None = None) -> DataFrame:
-    """Land every workbook under ``path`` as ``<raw_dir>/<table>`` (named
-    by ``table_name``) and return one catalog entry per workbook."""
-    cells = read_cells(spark, path, sheet).cache()
-    try:
-        schema_rows = infer_columns(cells).collect()  # one row per workbook column
-        by_path: dict[str, list] = {}
-        for r in schema_rows:
-            by_path.setdefault(r.path, []).append((r.col, r.name, r.type))
-        if not by_path:
-            return spark.createDataFrame([], ENTRY_SCHEMA)
-        rows = workbook_rows(cells, max(c for cols in by_path.values() for c, _, _ in cols))
-        rows = rows.cache()
-        counts = dict(rows.groupBy("path").count().collect())  # one count per workbook
-        entries = []
-        for p, cols in sorted(by_path.items()):
-            cols.sort()
-            table = table_name(p, path)
-            (typed_table(rows.filter(F.col("path") == p), cols)
-             .write.mode("overwrite").parquet(f"{raw_dir.rstrip('/')}/{table}"))
-            entries.append((source_name, table, "EXCEL",
-                            [(name, _SPARK_TYPE_NAMES[t]) for _, name, t in cols],
-                            int(counts.get(p, 0))))
-        rows.unpersist()
-    finally:
-        cells.unpersist()
-    return spark.createDataFrame(entries, ENTRY_SCHEMA)
+    """Land every workbook under a folder; see :func:`land_workbooks`."""
+    return land_workbooks(workbook_files(spark, path), source_name, raw_dir, sheet, path)
 
 
 ENTRY_SCHEMA = ("source_name string, table_name string, table_type string, "
-                "columns array<struct<name:string,type:string>>, row_count bigint")
+                "columns array<struct<name:string,type:string>>, row_count bigint, error string")

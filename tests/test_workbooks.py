@@ -1,12 +1,22 @@
+import datetime
 import zipfile
 
+from medlake.plans import hospitals
 from medlake.sources import workbooks
+from medlake.sources.lake import read_table
 
 _SHEET = ('<?xml version="1.0" encoding="UTF-8"?><worksheet xmlns="http://schemas.openxmlformats.org/'
           'spreadsheetml/2006/main"><sheetData>{rows}</sheetData></worksheet>')
 
 
+_STYLES = ('<styleSheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><numFmts><numFmt numFmtId="170" '
+           'formatCode="[Red]dd\\/mm\\/yyyy hh:mm"/><numFmt numFmtId="171" formatCode="0.0&quot; days&quot;"/></numFmts><cellXfs>'
+           '<xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="170"/><xf numFmtId="171"/></cellXfs></styleSheet>')
+
+
 def _cell(ref, value):
+    if isinstance(value, tuple):  # a number and its style
+        return f'<c r="{ref}" s="{value[1]}"><v>{value[0]}</v></c>'
     if isinstance(value, str):
         return f'<c r="{ref}" t="inlineStr"><is><t>{value}</t></is></c>'
     if isinstance(value, bool):
@@ -28,6 +38,7 @@ def write_xlsx(path, rows):
         z.writestr("xl/_rels/workbook.xml.rels",
                    '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
                    '<Relationship Id="rId1" Target="worksheets/sheet1.xml"/></Relationships>')
+        z.writestr("xl/styles.xml", _STYLES)
         z.writestr("xl/worksheets/sheet1.xml", _SHEET.format(rows=body))
 
 
@@ -57,3 +68,30 @@ def test_workbooks_of_one_name_in_different_folders_all_land(spark, tmp_path):
     landed = {r.table_name: sorted(x.name for x in spark.read.parquet(f"{tmp_path}/raw/{r.table_name}").collect())
               for r in entries.collect()}
     assert landed == {"x%2Flist": ["A", "B"], "y%2Flist": ["C"]}
+
+
+def test_dates_come_from_cell_styles_and_bad_files_are_recorded(spark, tmp_path):
+    books = tmp_path / "books"
+    books.mkdir()
+    write_xlsx(books / "stays.xlsx", [["born", "seen", "length", "Born", "mixed"],
+                                      [(36526, 1), (45292.5, 2), (3, 3), 7, (36526, 1)], [None, (45293, 2), (4.5, 3), 8, "soon"]])
+    (books / "cut.xlsx").write_bytes((books / "stays.xlsx").read_bytes()[:300])
+    entries = workbooks.ingest_workbooks(spark, f"file:{books}", "xl_source", f"file:{tmp_path}/raw")
+    got = {r.table_name: r for r in entries.collect()}
+    assert got["cut"].error and got["cut"].columns is None and got["stays"].error is None
+    assert [(c.name, c.type) for c in got["stays"].columns] == [
+        ("born", "DateType()"), ("seen", "TimestampNTZType()"), ("length", "DoubleType()"), ("Born_4", "LongType()"),
+        ("mixed", "StringType()")]
+    rows = spark.read.parquet(str(tmp_path / "raw" / "stays")).orderBy("seen").collect()
+    assert [tuple(r) for r in rows] == [
+        (datetime.date(2000, 1, 1), datetime.datetime(2024, 1, 1, 12), 3.0, 7, "2000-01-01 00:00:00"),
+        (None, datetime.datetime(2024, 1, 2), 4.5, 8, "soon")]
+
+
+def test_every_given_workbook_is_landed_or_recorded(spark, tiny, tmp_path):
+    files = {r.path for r in read_table(spark, tiny, "workbook_files").select("path").collect()}
+    entries = hospitals.ingest_workbooks(spark, tiny, str(tmp_path)).collect()
+    assert {e.table_name for e in entries} == {workbooks.table_name(p) for p in files}
+    read = [e for e in entries if e.error is None]
+    assert read and all(spark.read.parquet(f"{tmp_path}/{e.table_name}").count() == e.row_count for e in read)
+    assert any(c.name.strip().lower() == "birth_date" and c.type == "DateType()" for e in read for c in e.columns)
