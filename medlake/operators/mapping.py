@@ -185,79 +185,3 @@ def read_mapping_json(spark, path: str, whole_files: bool = False) -> DataFrame:
                          F.explode("columns").alias("column_name", "e"))
     return cols.select("source_name", "table_name", "column_name", "e.fhir_resource",
                        "e.fhir_field", "e.code")
-
-
-# ----------------------------------------------------- mapped projections
-
-# Pivot fields fed by each mapped target, with the source columns that may
-# feed them, in priority order (the first present column wins).
-_DATE_COLUMNS = ("date", "create_date")
-_APPOINTMENT_COLUMNS = ("appointment_date", "date")
-_ADMISSION_COLUMNS = ("admission_date", "date_from", "hospitalization_date")
-_QUANTITY_FIELDS = {"29463-7": "weight", "39156-5": "bmi", "8339-4": "birth_weight",
-                    "718-7": "hb"}
-_OBSTETRIC_FIELDS = {"gravida": "gravida", "gravida_number": "gravida",
-                     "abortions": "abortions", "stillbirths": "stillbirths"}
-
-
-def mapped_projection(table_name: str, columns, rows) -> dict:
-    """{pivot field: source column} for one table from its mapping rows
-    (column_name, fhir_resource, fhir_field, code); ``columns`` are the
-    table's actual column names.  Fields are targeted by code *and* column
-    name, so birth_height and height, or the three obstetric counts, never
-    overwrite each other."""
-    by_lower = {c.lower(): c for c in columns}
-    table = table_name.lower()
-    out: dict[str, str] = {}
-
-    def take(field, name):
-        if name in by_lower and field not in out:
-            out[field] = by_lower[name]
-
-    mapped = sorted(((r[0].lower(), f"{r[1]}.{r[2]}", r[3]) for r in rows),
-                    key=lambda r: r[0])
-    targets = {name: (target, code) for name, target, code in mapped}
-    for name, (target, code) in targets.items():
-        if target == "Patient.name.given":
-            take("name", name)
-        elif target == "Patient.birthDate":
-            take("birth_date", name)
-        elif target == "Observation.valueQuantity":
-            if code == "8302-2":
-                take("birth_height" if "birth" in name else "height", name)
-            elif code == "11612-9" and name in _OBSTETRIC_FIELDS:
-                take(_OBSTETRIC_FIELDS[name], name)
-            elif code in _QUANTITY_FIELDS:
-                take(_QUANTITY_FIELDS[code], name)
-        elif target == "Observation.valueCodeableConcept" and code == "55277-8":
-            take("hiv", name)
-        elif target == "Location.name" and name in ("department_id", "ward_name"):
-            take("ward_name", name)
-    for field, names, resource, cond in (
-            ("date", _DATE_COLUMNS, ("Observation.effectiveDateTime",), True),
-            ("appointment_date", _APPOINTMENT_COLUMNS, ("Encounter.period.start",),
-             "appointment" in table),
-            ("admission_date", _ADMISSION_COLUMNS, ("Encounter.period.start",),
-             any(k in table for k in ("inpatient", "hospitalization", "perinatal")))):
-        if cond:
-            for name in names:
-                if targets.get(name, (None,))[0] in resource:
-                    take(field, name)
-    for name in ("info_diagnosis", "diagnosis"):
-        if targets.get(name, (None,))[0] == "Condition.code":
-            take("diagnosis", name)
-    return out
-
-
-def project_mapped(df: DataFrame, table_name: str, rows, key_column: str | None) -> DataFrame:
-    """Select, cast and rename a table's mapped columns to pivot fields, with
-    the patient key as text; other columns are dropped.  ``key_column`` comes
-    from ``resolve_patient_key``; a table without one cannot be projected."""
-    if key_column is None:
-        raise ValueError(f"{table_name} has no patient key")
-    from medlake.operators.harmonise import PIVOT_SCHEMA
-    types = dict(PIVOT_SCHEMA)
-    fields = mapped_projection(table_name, df.columns, rows)
-    cols = [F.col(key_column).cast("string").alias("patient_id")]
-    cols += [F.col(src).try_cast(types[field]).alias(field) for field, src in fields.items()]
-    return df.select(*cols)

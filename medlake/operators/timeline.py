@@ -12,7 +12,7 @@ outlying date adds only one more hour.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medlake.operators.versions import latest_versions
@@ -20,6 +20,15 @@ from medlake.operators.versions import latest_versions
 HOT_ROWS = 100_000
 
 
+def days_between(start: str, end: str) -> Column:
+    """Days from one time to another, in whatever zone the session works.
+
+    Both carry no time zone, so a day has 24 hours, also when the clocks change."""
+    length = F.col(end).cast("timestamp_ntz") - F.col(start).cast("timestamp_ntz")
+    micros = (length.cast("interval second").cast("decimal(20,6)") * 1_000_000).cast("long")
+    return micros / F.lit(86_400_000_000.0)
+
+
 def encounters(appointments: DataFrame, registrations: DataFrame) -> DataFrame:
     """(patient_id, encounter_id, class, start) of latest-version
     appointments and admissions with a patient and a start time."""
@@ -74,8 +83,7 @@ def patient_timeline(appointments: DataFrame, registrations: DataFrame,
     ``days_since_previous`` (null for a patient's first encounter)."""
     enc = encounters(appointments, registrations)
     seq = ordered_with_previous(enc, "patient_id", ["start", "encounter_id"], "start", hot_rows)
-    gap = (F.unix_micros(F.col("start").cast("timestamp"))
-           - F.unix_micros(F.col("prev_start").cast("timestamp"))) / F.lit(86_400_000_000.0)
+    gap = days_between("prev_start", "start")
     return seq.select("patient_id", "seq", "encounter_id", "class", "start",
                       gap.alias("days_since_previous"))
 
@@ -115,8 +123,7 @@ def readmissions(registrations: DataFrame, days: int = READMISSION_DAYS,
         F.col("patient_id").isNotNull() & F.col("admission_date").isNotNull())
     seq = ordered_with_previous(r, "patient_id", ["admission_date", "id"], "discharge_date",
                                 hot_rows)
-    gap = (F.unix_micros(F.col("admission_date").cast("timestamp"))
-           - F.unix_micros(F.col("prev_discharge_date").cast("timestamp"))) / F.lit(86_400_000_000.0)
+    gap = days_between("prev_discharge_date", "admission_date")
     readmitted = F.col("prev_discharge_date").isNotNull() & (gap >= 0) & (gap <= days)
     return (seq.groupBy(F.date_trunc("month", F.col("admission_date")).alias("month"), "ward_name")
             .agg(F.count(F.lit(1)).alias("admissions"),
@@ -144,8 +151,7 @@ def length_of_stay(registrations: DataFrame) -> DataFrame:
     recorded before the admission (kept out of the lengths)."""
     r = latest_versions(registrations, ["admission_date", "discharge_date", "ward_name"]).filter(
         F.col("admission_date").isNotNull() & F.col("discharge_date").isNotNull())
-    days = (F.unix_micros(F.col("discharge_date").cast("timestamp"))
-            - F.unix_micros(F.col("admission_date").cast("timestamp"))) / F.lit(86_400_000_000.0)
+    days = days_between("admission_date", "discharge_date")
     valid = days >= 0
     return (r.groupBy(F.date_trunc("month", F.col("discharge_date")).alias("month"), "ward_name")
             .agg(F.count_if(valid).alias("stays"),

@@ -28,28 +28,6 @@ def test_single_object_mapping_file_with_empty_table(spark, tmp_path):
     assert [(r.table_name, r.column_name, r.fhir_field) for r in rows] == [("patient", "id", "id")]
 
 
-def test_project_mapped_follows_rules(spark, tiny):
-    cols = read_table(spark, tiny, "source_columns")
-    rules = mapping.map_columns_by_rules(cols).collect()
-
-    def project(table):
-        rows = [(r.column_name, r.fhir_resource, r.fhir_field, r.code) for r in rules
-                if r.table_name == table]
-        df = read_table(spark, tiny, table)
-        key = "id" if table == "patient" else "patient_id"
-        return mapping.project_mapped(df, table, rows, key).columns
-
-    assert sorted(project("patient_evaluation")) == sorted(
-        ["patient_id", "weight", "height", "bmi", "hb", "hiv", "ward_name", "date", "diagnosis"])
-    assert sorted(project("patient_pregnancy")) == sorted(
-        ["patient_id", "gravida", "abortions", "stillbirths", "birth_weight", "birth_height"])
-    assert sorted(project("appointment")) == ["appointment_date", "patient_id", "ward_name"]
-    assert sorted(project("inpatient_registration")) == ["admission_date", "patient_id",
-                                                         "ward_name"]
-    with pytest.raises(ValueError):
-        mapping.project_mapped(read_table(spark, tiny, "department"), "department", [], None)
-
-
 def test_terminology_csv_and_header_checks(spark, tmp_path):
     # Made-up terminology rows; the null label must not shift the next code.
     path = tmp_path / "terms.csv"

@@ -50,3 +50,14 @@ def test_readmission_window_edges(spark):
 
 def test_length_of_stay_matches_sql(spark, lake):
     assert_matches(jobs.length_of_stay(spark, lake), lake, timeline.LENGTH_OF_STAY_SQL)
+
+
+def test_days_do_not_depend_on_the_session_zone(spark):
+    df = spark.sql("select timestamp_ntz'2024-03-30 12:00:00' a, timestamp_ntz'2024-03-31 12:00:00.000001' b")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "Europe/Paris"):  # clocks change in Paris that night
+            spark.conf.set("spark.sql.session.timeZone", name)
+            assert df.select(timeline.days_between("a", "b").alias("d")).first().d == pytest.approx(1 + 1e-6 / 86400, abs=1e-15)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
