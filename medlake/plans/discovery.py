@@ -13,14 +13,14 @@ landed and retry what failed.
 from __future__ import annotations
 
 import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medlake.operators import catalog, selection
 from medlake.session import fresh_run_dir
-from medlake.sources import landing
+from medlake.sources import increments, landing
 from medlake.sources.lake import CLINICAL_TABLES, read_table
 
 KEYS = ["source_name", "table_name"]
@@ -189,3 +189,16 @@ UNION ALL SELECT source_name, 'appointment', count(*) FROM appointment GROUP BY
 UNION ALL SELECT source_name, 'inpatient_registration', count(*) FROM inpatient_registration GROUP BY 1
 UNION ALL SELECT source_name, 'patient_pregnancy', count(*) FROM patient_pregnancy GROUP BY 1
 """
+
+
+def land_changed_records(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per source and clinical table: what was written since its last successful run."""
+    runs = read_table(spark, lake_dir, "ingest_runs")
+    return reduce(DataFrame.union, [increments.changes(read_table(spark, lake_dir, name), runs, name)
+                                    for name in CLINICAL_TABLES])
+
+
+def run_land_changed_records(spark: SparkSession, lake_dir: str, raw_dir: str) -> DataFrame:
+    """Bring the raw zone up to date with the versions written since; return the log of this run."""
+    tables = {name: partial(read_table, spark, lake_dir, name) for name in CLINICAL_TABLES}
+    return increments.land(spark, tables, read_table(spark, lake_dir, "ingest_runs"), raw_dir)
