@@ -44,10 +44,7 @@ def land_raw_tables(spark: SparkSession, lake_dir: str, raw_dir: str | None = No
 
 
 def _previous_runs(spark, out_dir):
-    try:
-        return spark.read.schema(RUNS_SCHEMA).parquet(f"{out_dir}/ingest_runs")
-    except Exception:
-        return spark.createDataFrame([], RUNS_SCHEMA)
+    return increments.written(spark, f"{out_dir}/ingest_runs", RUNS_SCHEMA)
 
 
 def run_discovery(spark: SparkSession, lake_dir: str, out_dir: str) -> DataFrame:

@@ -37,8 +37,8 @@ def changes(table: DataFrame, runs: DataFrame, table_name: str) -> DataFrame:
         F.count_if(F.expr("fresh > 0 and older > 0")).alias("changed_records"))
 
 
-def _written(spark: SparkSession, path: str, schema) -> DataFrame:
-    """What earlier runs wrote; empty where nothing was written yet."""
+def written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """What earlier runs wrote; empty where nothing was written yet.  Any other read error is raised."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
@@ -59,7 +59,7 @@ def land(spark: SparkSession, tables: dict[str, Callable[[], DataFrame]], runs:
     """
     raw_dir, log = raw_dir.rstrip("/"), []
     for name, read in tables.items():
-        own = _written(spark, f"{raw_dir}/runs", RUNS)
+        own = written(spark, f"{raw_dir}/runs", RUNS)
         number = own.where((F.col("table_name") == name) & (F.col("status") == "success")).agg(
             F.coalesce(F.max("number") + 1, F.lit(0))).first()[0]
         started = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
@@ -68,7 +68,7 @@ def land(spark: SparkSession, tables: dict[str, Callable[[], DataFrame]], runs:
             known = runs.select("source_name", "table_name", "started_at", "status").union(
                 own.select("source_name", "table_name", "started_at", "status"))
             fresh = _marked(table, known, name).where("fresh").select(table.columns).dropDuplicates(VERSION)
-            landed = _written(spark, f"{raw_dir}/{name}", T.StructType([*table.schema, T.StructField("run", T.LongType())])).where(F.col("run") < number)
+            landed = written(spark, f"{raw_dir}/{name}", T.StructType([*table.schema, T.StructField("run", T.LongType())])).where(F.col("run") < number)
             path = f"{raw_dir}/{name}/run={number}"
             fresh.join(landed.select(*VERSION), VERSION, "left_anti").select(table.columns).write.mode("overwrite").parquet(path)
             counts = spark.read.schema(table.schema).parquet(path).groupBy("source_name").agg(F.count("*").alias("row_count"))
@@ -79,7 +79,7 @@ def land(spark: SparkSession, tables: dict[str, Callable[[], DataFrame]], runs:
             done = spark.createDataFrame([(None, name, started, "failed", None, str(error)[:1000], number)], RUNS)
         done.toDF(*[column.split()[0] for column in RUNS.split(", ")]).coalesce(1).write.mode("append").parquet(f"{raw_dir}/runs")
         log.append((name, started))
-    return _written(spark, f"{raw_dir}/runs", RUNS).where(F.col("started_at") >= F.lit(log[0][1]).cast("timestamp_ntz"))
+    return written(spark, f"{raw_dir}/runs", RUNS).where(F.col("started_at") >= F.lit(log[0][1]).cast("timestamp_ntz"))
 
 
 CHANGES_SQL = """

@@ -1,6 +1,7 @@
 import datetime
 import os
 
+import pytest
 from oracle import assert_matches
 
 from medlake.plans import discovery
@@ -41,3 +42,10 @@ def test_reruns_land_only_what_is_missing(spark, tmp_path):
     assert land()[1] == [(1, "new"), (2, "first"), (2, "second")]
     assert land()[1] == [(1, "new"), (2, "first"), (2, "second")]
     assert os.path.exists(f"{tmp_path}/visit/run=2")
+
+
+def test_only_a_missing_path_means_nothing_was_written(spark, tmp_path):
+    assert increments.written(spark, f"{tmp_path}/none", ROW).isEmpty()
+    (tmp_path / "broken.parquet").write_text("not a table")  # made up: a damaged file
+    with pytest.raises(Exception):
+        increments.written(spark, f"{tmp_path}/broken.parquet", ROW).collect()
