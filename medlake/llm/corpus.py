@@ -9,6 +9,9 @@ from medlake.sources.lake import read_table
 
 DOCUMENTS, LABELS, PAGES = "documents", "labels", "pages"
 BENCHMARK, EMBEDDINGS = "benchmark", "embeddings"
+# Texts that a model is first fitted to in the driver are at most this long, so that their
+# number bounds their size as well.
+LONGEST_BYTES = 1 << 17
 
 
 def documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -32,3 +35,15 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, learn, per_c
     chosen = [rows.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for k in (0, 1)]
     # At most 2 * per_class ids, so the corpus itself is not shuffled.
     return docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("text", "label")
+
+
+def start_texts(docs: DataFrame, limit: int) -> DataFrame:
+    """Texts of at most ``limit`` documents to start a model from: those with the smallest hashed ids.
+
+    Ids are chosen before any text is read.  Rows that share an id, or have none,
+    count as one document; texts over ``LONGEST_BYTES`` are left out.
+    """
+    ids = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    chosen = docs.select("doc_id", "text").where(F.octet_length("text") <= LONGEST_BYTES).alias("d").join(
+        F.broadcast(ids.alias("i")), F.col("d.doc_id").eqNullSafe(F.col("i.doc_id")), "left_semi")
+    return chosen.groupBy("doc_id").agg(F.max("text").alias("text")).select("text")

@@ -168,7 +168,7 @@ def fitted(docs: DataFrame, model: StateModel, share: np.ndarray) -> StateModel:
 
 def _begin(docs: DataFrame, share: np.ndarray) -> StateModel:
     """A first model from a bounded sample, from random counts."""
-    rows = docs.select("text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(START_DOCUMENTS).toArrow()
+    rows = corpus.start_texts(docs, START_DOCUMENTS).orderBy("text").toArrow()
     _, classes, first = _tokens(pa.concat_arrays(rows.column("text").chunks or [pa.array([], pa.string())]))
     rng = np.random.default_rng(2)
     own = rng.dirichlet(np.full(STATES, 0.3), len(first) - 1)  # each text mostly of one state

@@ -61,14 +61,13 @@ class Field:
     def scores(self, features: np.ndarray) -> np.ndarray:
         return self.weights[features].sum(axis=0) + self.bias
 
-    def marginals(self, scores: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Probability that each word has the offending tag, given its whole text.
+    def _recursions(self, odds: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sums over all taggings up to each word, and after it.
 
         Both recursions keep the ratio of the two tags' sums, which needs no scaling.
         """
-        odds = np.exp(np.clip(scores, -30, 30))
         clean, toxic = np.exp(self.after_clean), np.exp(self.after_toxic)
-        forward, backward = np.empty(len(scores)), np.ones(len(scores))
+        forward, backward = np.empty(len(odds)), np.ones(len(odds))
         ratio = None
         for n, at in steps(first):
             ratio = odds[at] if ratio is None else odds[at] * (clean + ratio[:n] * toxic) / (1 + ratio[:n])
@@ -79,9 +78,33 @@ class Field:
             after[:len(later)] = (1 + later * toxic) / (1 + later * clean)
             backward[at] = after
             later = after * odds[at]
+        return forward, backward
+
+    def marginals(self, scores: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Probability that each word has the offending tag, given its whole text."""
+        forward, backward = self._recursions(np.exp(np.clip(scores, -30, 30)), first)
         joint = forward * backward
         return joint / (1 + joint)
 
+    def gradient(self, scores: np.ndarray, first: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, float, float]:
+        """How the log-likelihood of the true tags (0 or 1) rises with each word's score and both transitions.
+
+        Each is an observed count less its expected one: of offending words, and of
+        offending words that follow a clean or an offending one.
+        """
+        odds = np.exp(np.clip(scores, -30, 30))
+        forward, backward = self._recursions(odds, first)
+        joint = forward * backward
+        inner = np.ones(len(scores), bool)
+        inner[first[:-1][np.diff(first) > 0]] = False
+        inner = np.flatnonzero(inner)
+        before, here = forward[inner - 1], odds[inner] * backward[inner]
+        clean, toxic = here * np.exp(self.after_clean), here * before * np.exp(self.after_toxic)
+        every = 1 + before + clean + toxic
+        true, previous = truth[inner], truth[inner - 1]
+        return (truth - joint / (1 + joint), float((true * (1 - previous) - clean / every).sum()),
+                float((true * previous - toxic / every).sum()))
+
     def tag(self, texts: pa.Array) -> tuple[text.Words, np.ndarray]:
         words = text.split(texts, text.PUNCTUATION, lower=True)
         return words, self.marginals(self.scores(_features(words, _forms(words))), words.first)
@@ -112,8 +135,7 @@ def _offending(words: text.Words, forms: np.ndarray, label: np.ndarray) -> np.nd
 def fit(sample: DataFrame, rounds: int = 60) -> Field:
     """Fit the field on a bounded sample with text and label (0 or 1).
 
-    Maximises the likelihood of the tags by gradient ascent; the gradient of each
-    feature is its observed count less its expected one.
+    Maximises the likelihood of the tags by gradient ascent.
     """
     rows = sample.select("text", "label").toArrow()
     label = rows.column("label").to_numpy()
@@ -133,21 +155,18 @@ def fit(sample: DataFrame, rounds: int = 60) -> Field:
     cut = np.ones(len(used) + 1, bool)
     cut[1:-1] = (run[used][1:] != run[used][:-1]) | (doc[used][1:] != doc[used][:-1])
     first = np.flatnonzero(cut)
-    inner = ~cut[:-1]
     seen, index = np.unique(features, return_inverse=True)
     index = index.reshape(features.shape)
     weights, steps_so_far = np.zeros(len(seen)), np.full(len(seen), 1e-6)
     for turn in range(rounds):
         field.weights[seen] = weights
-        tagged = field.marginals(field.scores(features), first)
-        wrong = truth - tagged
+        wrong, after_clean, after_toxic = field.gradient(field.scores(features), first, truth)
         gradient = sum(np.bincount(i, wrong, len(seen)) for i in index) - 0.02 * weights
         steps_so_far += gradient**2
         weights += 0.7 * gradient / np.sqrt(steps_so_far)
         field.bias += 2 * wrong.mean()
-        before = np.concatenate([[0.0], truth[:-1]])
-        field.after_toxic += 0.5 * (wrong * before)[inner].sum() / max(1.0, before.sum())
-        field.after_clean += 0.5 * (wrong * (1 - before))[inner].mean()
+        field.after_toxic += 0.5 * after_toxic / max(1.0, truth.sum())
+        field.after_clean += 0.5 * after_clean / len(truth)
     field.weights[seen] = weights
     return field
 

@@ -40,6 +40,25 @@ def test_marginals_sum_over_all_taggings():
         assert np.allclose(got[a:b], marked / weight)
 
 
+def test_gradient_equals_finite_differences():
+    rng = np.random.default_rng(2)
+    scores, first, truth = rng.normal(size=7), np.array([0, 4, 4, 5, 7]), np.array([1, 1, 0, 1, 0, 0, 1.0])
+
+    def likelihood(scores, clean, toxic):
+        weigh = lambda tags, at: math.exp(np.dot(tags, at) + sum(
+            y * (toxic if x else clean) for x, y in zip(tags, tags[1:])))
+        return sum(math.log(weigh(truth[a:b], scores[a:b]) / sum(
+            weigh(tags, scores[a:b]) for tags in itertools.product((0, 1), repeat=b - a)))
+            for a, b in zip(first, first[1:]))
+
+    field, step = toxicity.Field(np.zeros(1), 0.0, 0.4, 1.3), 1e-5
+    slope = lambda *change: (likelihood(scores + change[0], 0.4 + change[1], 1.3 + change[2])
+                             - likelihood(scores - change[0], 0.4 - change[1], 1.3 - change[2])) / (2 * step)
+    words, clean, toxic = field.gradient(scores, first, truth)
+    assert np.allclose(words, [slope(step * e, 0, 0) for e in np.eye(7)], atol=1e-6)
+    assert np.allclose([clean, toxic], [slope(0, step, 0), slope(0, 0, step)], atol=1e-6)
+
+
 def test_offending_words_are_found_and_their_documents_dropped(table):
     rng = random.Random(6)
     normal = [f"word{i}" for i in range(80)]

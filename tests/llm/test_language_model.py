@@ -63,6 +63,35 @@ def test_forward_and_counts_sum_over_all_paths():
     assert np.allclose(model.counts(classes, first), counts)
 
 
+def test_scores_equal_a_sum_over_all_paths(table, monkeypatch):
+    models = []
+    fitted = lm.fitted
+    monkeypatch.setattr(lm, "fitted", lambda *args: models.append(fitted(*args)) or models[-1])
+    training = [(1, "a b a"), (2, "c d c d"), (3, "a a b"), (4, "d c"), (5, None)]
+    docs = [(1, "a b a"), (6, "a C new"), (7, ""), (8, "b")]
+    got = {r.doc_id: r.score for r in lm.score(*(table(rows, "doc_id long, text string") for rows in (docs, training))).collect()}
+    model, seen = models[0], Counter(t for _, x in training for t in tokens(x))
+    kind = lambda t: lm.CLASSES if t is None else int(lm._tokens(pa.array([t]))[1][0])
+    size = Counter()
+    for t, n in seen.items():
+        size[kind(t)] += n + 1
+    for doc, text in docs:
+        chances = [1.0 if t is None else (seen[t] + 1) / (size[kind(t)] + 1) for t in tokens(text)]
+        classes = [kind(t) for t in tokens(text)]
+        whole = sum(model.start[path[0]] * math.prod(model.move[i, j] for i, j in zip(path, path[1:]))
+                    * math.prod(model.emit[c, s] * p for c, s, p in zip(classes, path, chances))
+                    for path in itertools.product(range(lm.STATES), repeat=len(classes)))
+        assert got[doc] == pytest.approx(math.log10(whole))
+
+
+def test_model_starts_from_few_documents_of_bounded_length(table, monkeypatch):
+    monkeypatch.setattr(lm.corpus, "LONGEST_BYTES", 5)
+    docs = table([(i, f"t{i}") for i in range(30)] + [(None, "n"), (None, "m"), (3, "t3"), (40, "too long")],
+                 "doc_id long, text string")
+    assert lm.corpus.start_texts(docs, 10).count() in (9, 10)
+    assert sorted(r.text for r in lm.corpus.start_texts(docs, 100).collect()) == sorted(["n", *(f"t{i}" for i in range(30))])
+
+
 def test_passes_go_on_until_the_texts_fit_no_better(table, monkeypatch):
     monkeypatch.setattr(lm, "START_ROUNDS", 0)
     one_pass, fits = lm.baum_welch, []
