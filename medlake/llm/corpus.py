@@ -46,4 +46,5 @@ def start_texts(docs: DataFrame, limit: int) -> DataFrame:
     ids = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     chosen = docs.select("doc_id", "text").where(F.octet_length("text") <= LONGEST_BYTES).alias("d").join(
         F.broadcast(ids.alias("i")), F.col("d.doc_id").eqNullSafe(F.col("i.doc_id")), "left_semi")
-    return chosen.groupBy("doc_id").agg(F.max("text").alias("text")).select("text")
+    return (chosen.groupBy("doc_id").agg(F.max("text").alias("text"))
+            .orderBy(F.xxhash64("doc_id"), "doc_id").select("text"))

@@ -15,7 +15,7 @@ cover the whole vocabulary, however large.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +63,10 @@ class StateModel:
         return cls((start + 1) / (start + 1).sum(), (move + 0.1) / (move + 0.1).sum(axis=1, keepdims=True),
                    (classes + weight) / (classes + weight).sum(axis=0))
 
+    def single(self) -> "StateModel":
+        """In single precision, which is enough to count with and takes half the memory."""
+        return StateModel(*(getattr(self, field.name).astype(np.float32) for field in fields(self)))
+
     def forward(self, classes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """State probabilities after each token, and the probability of each token given those before."""
         place, bounds = in_step(first)
@@ -73,7 +77,8 @@ class StateModel:
 
     def _forward(self, classes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The same, with the tokens in the order of ``in_step``."""
-        state, scale, every = self.emit[classes], np.empty(len(classes)), np.ones(STATES)
+        kind = self.emit.dtype
+        state, scale, every = self.emit[classes], np.empty(len(classes), kind), np.ones(STATES, kind)
         for t, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
             now = state[a:b]
             now *= last[:b - a] @ self.move if t else self.start
@@ -94,7 +99,7 @@ class StateModel:
         state, scale = self._forward(ordered, bounds)
         ahead = self.emit[ordered]
         ahead /= scale[:, None]  # becomes the weight of each state by what follows
-        moves, later = np.zeros((STATES, STATES)), np.zeros((0, STATES))
+        moves, later = np.zeros((STATES, STATES)), ahead[:0]
         back = np.ascontiguousarray(self.move.T)
         for a, b in zip(bounds[-2::-1], bounds[:0:-1]):
             here, n = state[a:b], len(later)
@@ -103,9 +108,10 @@ class StateModel:
             here[:n] *= after
             later = ahead[a:b]
             later[:n] *= after
-        return np.concatenate([
+        return (np.concatenate([
             np.stack([np.bincount(ordered, s, CLASSES + 1) for s in np.ascontiguousarray(state.T)], axis=1),
-            moves * self.move, state[:len(first) - 1].sum(axis=0, keepdims=True)]), float(np.log(scale).sum())
+            moves * self.move, state[:len(first) - 1].sum(axis=0, keepdims=True, dtype=float)]),
+            float(np.log(scale).sum(dtype=float)))
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -136,7 +142,7 @@ def baum_welch(docs: DataFrame, model: StateModel, share: np.ndarray) -> tuple[S
 
     Each task adds up its own counts first.
     """
-    known = docs.sparkSession.sparkContext.broadcast(model)
+    known = docs.sparkSession.sparkContext.broadcast(model.single())
     names = [f"s{i}" for i in range(STATES)]
 
     def expect(batches):
@@ -168,7 +174,7 @@ def fitted(docs: DataFrame, model: StateModel, share: np.ndarray) -> StateModel:
 
 def _begin(docs: DataFrame, share: np.ndarray) -> StateModel:
     """A first model from a bounded sample, from random counts."""
-    rows = corpus.start_texts(docs, START_DOCUMENTS).orderBy("text").toArrow()
+    rows = corpus.start_texts(docs, START_DOCUMENTS).toArrow()
     _, classes, first = _tokens(pa.concat_arrays(rows.column("text").chunks or [pa.array([], pa.string())]))
     rng = np.random.default_rng(2)
     own = rng.dirichlet(np.full(STATES, 0.3), len(first) - 1)  # each text mostly of one state
