@@ -160,11 +160,15 @@ def fhir_observations(evaluations: DataFrame, pregnancies: DataFrame) -> DataFra
 
 def standardise_wards(evaluations: DataFrame, registrations: DataFrame,
                       departments: DataFrame) -> DataFrame:
+    """The department of each ward name typed in evaluations and registrations."""
+    return departments_of(evaluations.select("ward_name").unionByName(registrations.select("ward_name")), departments)
+
+
+def departments_of(names: DataFrame, departments: DataFrame) -> DataFrame:
     """Each distinct typed ward name mapped to the department of the same
     normal form (NFC, case-folded, spacing collapsed); null when none.
     Only distinct names reach the normalising helper."""
-    names = (evaluations.select("ward_name").unionByName(registrations.select("ward_name"))
-             .filter(F.col("ward_name").isNotNull()).distinct())
+    names = names.filter(F.col("ward_name").isNotNull()).distinct()
     keyed = names.withColumn("nf", normal_form("ward_name"))
     dept = departments.select("department_id", F.col("name").alias("department_name")) \
         .withColumn("nf", normal_form("department_name"))
