@@ -5,7 +5,7 @@ ingest_runs) describe the hospital databases; the five clinical tables hold
 their rows, tagged with ``source_name``.  A discovery run chooses tables
 (allow-list or keywords), skips those landed successfully before, lands the
 rest into the raw zone, and reports one catalog entry per landed table.
-Each table's landing is isolated: an error is recorded on its entries and
+Each table of each source is isolated: an error is recorded on its entry and
 the run goes on; the run's own attempt log makes a rerun skip what this run
 landed and retry what failed.
 """
@@ -13,6 +13,7 @@ landed and retry what failed.
 from __future__ import annotations
 
 import datetime
+from collections import Counter
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,33 +60,32 @@ def run_discovery(spark: SparkSession, lake_dir: str, out_dir: str) -> DataFrame
     todo = chosen.select(*KEYS).join(selection.done_tables(history), KEYS, "left_anti")
     raw_dir = f"{out_dir}/raw"
     started = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-    errors: dict[str, str] = {}
+    # Which sources still want which of the five clinical tables: a few names per hospital.
+    wanted: dict[str, list[str]] = {}
+    for row in todo.filter(F.col("table_name").isin(*CLINICAL_TABLES)).distinct().collect():
+        wanted.setdefault(row.table_name, []).append(row.source_name)
+    errors: list[tuple[str, str, str]] = []
     landed_counts = []
-    # Which of the (at most five) clinical tables some source still wants;
-    # the sources themselves stay in a DataFrame and are applied by semi join.
-    wanted_tables = {r.table_name for r in todo.filter(F.col("table_name").isin(*CLINICAL_TABLES))
-                     .select("table_name").distinct().collect()}
     for table in CLINICAL_TABLES:
-        if table not in wanted_tables:
+        if table not in wanted:
             continue
-        wanted = todo.filter(F.col("table_name") == table).select("source_name")
-        try:
-            rows = _t(spark, lake_dir, table).join(wanted, "source_name", "left_semi")
-            landing.land_table(rows, raw_dir, table)
-            counts = landing.landed_counts(spark, raw_dir, table).join(wanted, "source_name", "left_semi")
+        failed = landing.land_sources(partial(_t, spark, lake_dir, table), sorted(wanted[table]), raw_dir, table)
+        errors += [(source, table, error) for source, error in failed.items()]
+        landed = [source for source in wanted[table] if source not in failed]
+        if landed:
+            found = spark.createDataFrame([(source, table) for source in landed], "source_name string, table_name string")
+            counts = found.join(landing.landed_counts(spark, raw_dir, table), KEYS, "left").fillna(0, ["row_count"])
             landed_counts.append(counts)
             # Logged at once: a run that is stopped later does not land it again.
             _log_attempts(counts.withColumn("error", F.lit(None).cast("string")), started, out_dir)
-        except Exception as exc:  # recorded on the table's entries; the run goes on
-            errors[table] = f"{type(exc).__name__}: {exc}"
     exact = (reduce(DataFrame.unionByName, landed_counts)
              .withColumnRenamed("row_count", "exact_rows") if landed_counts
              else spark.createDataFrame([], "source_name string, table_name string, exact_rows long"))
-    err_df = spark.createDataFrame(list(errors.items()), "table_name string, error string")
+    err_df = spark.createDataFrame(errors, "source_name string, table_name string, error string")
     entries = (todo.join(tables.select(*KEYS, "table_type", "est_rows"), KEYS)
                .join(catalog.ordered_columns(columns), KEYS, "left")
                .join(exact, KEYS, "left")
-               .join(F.broadcast(err_df), "table_name", "left"))
+               .join(F.broadcast(err_df), KEYS, "left"))
     est = F.col("est_rows")
     entries = entries.select(
         *KEYS, "table_type",
@@ -93,8 +93,8 @@ def run_discovery(spark: SparkSession, lake_dir: str, out_dir: str) -> DataFrame
         F.when(est > catalog.ESTIMATE_ABOVE, est)
          .otherwise(F.coalesce("exact_rows", F.lit(0))).cast("bigint").alias("row_count"),
         "error")
-    landed = [t for t in CLINICAL_TABLES if t in wanted_tables and t not in errors]
-    samples = _landed_samples(spark, raw_dir, landed)
+    failures = Counter(table for _, table, _ in errors)
+    samples = _landed_samples(spark, raw_dir, [t for t in wanted if failures[t] < len(wanted[t])])
     documents = entries.join(samples, KEYS, "left").withColumn(
         "sample_data", F.coalesce("sample_data", F.array().cast("array<string>")))
     documents.write.mode("overwrite").json(f"{out_dir}/catalog")

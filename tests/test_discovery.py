@@ -2,6 +2,7 @@ from oracle import assert_matches
 from pyspark.sql import functions as F
 
 from medlake.plans import discovery
+from medlake.sources import landing
 from medlake.sources.lake import CLINICAL_TABLES, read_table
 
 
@@ -57,8 +58,29 @@ def test_failing_table_is_recorded_and_retried(spark, tiny, tmp_path):
     assert set(second) == failed and all(e is None for e in second.values())
 
 
+def test_a_failing_source_does_not_stop_the_others(spark, tmp_path):
+    rows = spark.createDataFrame([(i, f"s{i % 4}") for i in range(20)], "id long, source_name string")
+    table, raw = tmp_path / "t", str(tmp_path / "raw")
+    rows.withColumn("kept", F.col("source_name")).write.partitionBy("source_name").parquet(str(table))
+    for part in (table / "source_name=s2").glob("part-*"):
+        part.write_bytes(b"not a parquet file")  # made-up corruption for the test
+    read = lambda: spark.read.schema("id long, source_name string").parquet(str(table))
+    failed = landing.land_sources(read, ["s0", "s1", "s2", "s3"], raw, "t")
+    assert set(failed) == {"s2"} and failed["s2"]
+    assert {(r.source_name, r.row_count) for r in landing.landed_counts(spark, raw, "t").collect()} == {
+        ("s0", 5), ("s1", 5), ("s3", 5)}
+
+
+def test_a_source_without_rows_gets_an_empty_snapshot(spark, tmp_path):
+    schema, raw = "id long, source_name string", str(tmp_path / "raw")
+    before = spark.createDataFrame([(1, "a/b: c"), (2, "s")], schema)
+    assert landing.land_sources(lambda: before, ["a/b: c", "s"], raw, "t") == {}
+    assert landing.land_sources(lambda: before.where("id = 2"), ["a/b: c", "s", "new"], raw, "t") == {}
+    assert [tuple(r) for r in landing.read_landed(spark, raw, "t", ["id", "source_name"]).collect()] == [(2, "s")]
+    assert {p.name for p in (tmp_path / "raw/t").glob("source=*")} == {"source=a%2Fb%3A c", "source=s", "source=new"}
+
+
 def test_landing_a_source_replaces_only_its_snapshot(spark, tmp_path):
-    from medlake.sources import landing
     raw = str(tmp_path / "raw")
     landing.land_table(spark.createDataFrame([(1, "s1"), (2, "s2")],
                                              "id long, source_name string"), raw, "t")
