@@ -15,9 +15,11 @@ import io
 import re
 import zipfile
 import xml.etree.ElementTree as ET
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlsplit
 
 import pandas as pd
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from medlake.session import fresh_run_dir, stored
 _NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 CELL_SCHEMA = "path string, sheet string, row int, col int, value string, kind string"
+MIN_WRITERS = 16
 DAY_ZERO = datetime.datetime(1899, 12, 30)
 # Numbers of the built-in formats that show a date or a time of day.
 DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
@@ -208,27 +211,32 @@ def land_workbooks(files: DataFrame, source_name: str, raw_dir: str, sheet: str
         by_path.setdefault(r.path, []).append((r.col, r.name, r.type))
     errors = {r.path: r.value for r in cells.where("kind = 'unreadable'").select("path", "value").collect()}
     listed = sorted(r.path for r in files.select("path").collect())
-    entries = []
     if by_path:
         width = max(c for cols in by_path.values() for c, _, _ in cols)
         numbers = {p: i for i, p in enumerate(sorted(by_path))}
         number = spark.createDataFrame(list(numbers.items()), "path string, book int")
         path = fresh_run_dir(spark, "workbook-rows")
-        # A folder per workbook, so that each table below reads its own rows only.
         rows = workbook_rows(cells, width).join(number, "path").drop("path")
+        # A folder per workbook, so that each table below reads its own rows only.
         rows.repartition("book").write.partitionBy("book").parquet(path)
-        rows = spark.read.schema(rows.schema).parquet(path)
-        counts = dict(rows.groupBy("book").count().collect())
-    for p in listed:
+        schema = rows.drop("book").schema
+        counts = dict(cells.where("row > 1").groupBy("path").agg(F.count_distinct("row")).collect())
+
+    def land(p: str) -> tuple:
         table = table_name(p, folder)
         if p not in by_path:
-            entries.append((source_name, table, "EXCEL", None, None, errors.get(p, "no header row")))
-            continue
-        cols = _distinct_names(by_path[p])
-        (typed_table(rows.where(F.col("book") == numbers[p]), cols)
-         .write.mode("overwrite").parquet(f"{raw_dir.rstrip('/')}/{table}"))
-        entries.append((source_name, table, "EXCEL", [(name, _SPARK_TYPE_NAMES[t]) for _, name, t in cols],
-                        int(counts.get(numbers[p], 0)), None))
+            return source_name, table, "EXCEL", None, None, errors.get(p, "no header row")
+        cols, book = _distinct_names(by_path[p]), numbers[p]
+        # A workbook with nothing below its header has no folder.
+        own = spark.read.schema(schema).parquet(f"{path}/book={book}") if p in counts else spark.createDataFrame([], schema)
+        typed_table(own, cols).write.mode("overwrite").parquet(f"{raw_dir.rstrip('/')}/{table}")
+        return (source_name, table, "EXCEL", [(name, _SPARK_TYPE_NAMES[t]) for _, name, t in cols],
+                counts.get(p, 0), None)
+
+    # Each table has columns of its own and so a write of its own, most of them a task of a moment:
+    # written one after another, they would leave the cluster idle.
+    with ThreadPoolExecutor(max(MIN_WRITERS, spark.sparkContext.defaultParallelism)) as writers:
+        entries = list(writers.map(inheritable_thread_target(spark)(land), listed))
     return spark.createDataFrame(entries, ENTRY_SCHEMA)
 
 

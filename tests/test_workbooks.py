@@ -1,4 +1,5 @@
 import datetime
+import threading
 import zipfile
 
 from medlake.plans import hospitals
@@ -95,3 +96,20 @@ def test_every_given_workbook_is_landed_or_recorded(spark, tiny, tmp_path):
     read = [e for e in entries if e.error is None]
     assert read and all(spark.read.parquet(f"{tmp_path}/{e.table_name}").count() == e.row_count for e in read)
     assert any(c.name.strip().lower() == "birth_date" and c.type == "DateType()" for e in read for c in e.columns)
+
+
+def test_tables_are_written_side_by_side(spark, tmp_path, monkeypatch):
+    books = tmp_path / "books"
+    books.mkdir()
+    for name in ("a", "b", "c"):  # made-up rows; the last has none below its header
+        write_xlsx(books / f"{name}.xlsx", [["name"], *([[name]] if name != "c" else [])])
+    together, typed = threading.Barrier(3, timeout=60), workbooks.typed_table
+
+    def meet(rows, columns):
+        together.wait()  # fails unless all three are being written at once
+        return typed(rows, columns)
+
+    monkeypatch.setattr(workbooks, "typed_table", meet)
+    entries = workbooks.ingest_workbooks(spark, str(books), "xl_source", str(tmp_path / "raw")).collect()
+    assert [(e.table_name, e.row_count) for e in entries] == [("a", 1), ("b", 1), ("c", 0)]
+    assert [spark.read.parquet(f"{tmp_path}/raw/{e.table_name}").count() for e in entries] == [1, 1, 0]
