@@ -11,7 +11,11 @@ split into blocks, which are compared two by two in tasks of their own.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections import Counter
+from collections.abc import Callable
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medlake.functions.text import trigram_form, trigrams
@@ -24,6 +28,7 @@ from medlake.session import stored
 SIMILARITY = 0.7
 PLACEHOLDER_BIRTHDAY = "1900-01-01"
 BLOCK_ROWS = 5_000
+COMMON_TRIGRAMS = 10_000
 
 
 def _dot(left: Column, right: Column) -> Column:
@@ -31,17 +36,29 @@ def _dot(left: Column, right: Column) -> Column:
     return F.aggregate(left, F.lit(0), lambda total, tri: total + F.size(F.filter(right, lambda other: other == tri)))
 
 
-def _marks(names: DataFrame, limit: float) -> DataFrame:
-    """The trigrams of each name by which it can be found: node, day, mark."""
-    counted = names.select("node", "day", F.explode(trigrams("form")).alias("mark")).groupBy("node", "day", "mark").agg(
-        F.count("*").alias("times"))
-    common = broadcast_if_small(counted.groupBy("mark").agg(F.count("*").alias("names")), BROADCAST_MAX_TRIGRAM_ROWS)
-    mine = Window.partitionBy("node")
-    onwards = mine.orderBy("names", "mark").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    square = F.col("times") * F.col("times")
-    return (counted.join(common, "mark")
-            .select("node", "day", "mark", F.sum(square).over(onwards).alias("rest"), F.sum(square).over(mine).alias("all"))
-            .where(F.col("rest") >= limit * limit * F.col("all")).select("node", "day", "mark"))
+def _marks(names: DataFrame, limit: float) -> Callable[[str], Column]:
+    """A function that gives the trigrams by which a name can be found.
+
+    The order needs no exact counts: trigrams beyond the most common ones all count as rare."""
+    held = names.select(F.explode(F.array_distinct(trigrams("form"))).alias("mark")).groupBy("mark").count()
+    common = dict(held.orderBy(F.desc("count"), "mark").limit(COMMON_TRIGRAMS).collect())
+
+    def first(form: str) -> list[str]:
+        times = Counter(form[i:i + 3] for i in range(len(form) - 2))
+        rest = sum(n * n for n in times.values())
+        least, marks = limit * limit * rest, []
+        for mark in sorted(times, key=lambda tri: (common.get(tri, 0), tri)):
+            if rest < least:
+                break
+            marks.append(mark)
+            rest -= times[mark] ** 2
+        return marks
+
+    @F.pandas_udf("array<string>")
+    def marks(forms: pd.Series) -> pd.Series:
+        return forms.map(first)
+
+    return marks
 
 
 def similar_names(names: DataFrame, limit: float = SIMILARITY, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -50,23 +67,36 @@ def similar_names(names: DataFrame, limit: float = SIMILARITY, block_rows: int =
     names: node (long, unique), day and form, the name as ``trigram_form`` gives it.
     Returns a and b, the nodes of each pair once.
     """
-    marks = stored(_marks(names, limit), "name-marks")
-    blocks = (marks.groupBy("day", "mark").agg(F.count("*").alias("rows")).where("rows > 1")
-              .select("day", "mark", F.ceil(F.col("rows") / block_rows).cast("int").alias("blocks")))
-    dealt = looked_up(marks, ["day", "mark"], blocks).withColumn(
-        "own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    last = F.col("blocks") - 1
-    left = dealt.select("day", "mark", F.col("node").alias("a"), F.col("own").alias("i"),
-                        F.explode(F.sequence(F.col("own"), last)).alias("j"))
-    right = dealt.select("day", "mark", F.col("node").alias("b"), F.explode(F.sequence(F.lit(0), "own")).alias("i"),
-                         F.col("own").alias("j"))
-    pairs = (left.join(right, ["day", "mark", "i", "j"]).where("i < j or a < b")
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    listed = names.select("node", trigrams("form").alias("tris")).withColumn("square", _dot(F.col("tris"), F.col("tris")))
-    one, other = (listed.select(F.col("node").alias(k), F.col("tris").alias(f"{k}_tris"), F.col("square").alias(f"{k}_square"))
-                  for k in "ab")
-    score = _dot(F.col("a_tris"), F.col("b_tris")) / (F.sqrt("a_square") * F.sqrt("b_square"))
-    return pairs.join(one, "a").join(other, "b").where(F.round(score, SCORE_DECIMALS) > limit).select("a", "b")
+    marks, tris = _marks(names, limit), trigrams("form")
+    bit = lambda tri: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(tri), F.lit(64)).cast("int"))
+    names = names.select("node", "day", "form", _dot(tris, tris).alias("square"), F.aggregate(
+        tris, F.lit(0).cast("long"), lambda bits, tri: bits.bitwiseOR(bit(tri))).alias("bits"))
+    marked = lambda some: some.select(*names.columns, F.explode(marks("form")).alias("mark"))
+    # Only a day with more names than a block holds can have a trigram with more.
+    full = names.groupBy("day").count().where(F.col("count") > block_rows).select("day")
+    blocks = broadcast_if_small(stored(
+        marked(names.join(full, "day", "left_semi")).groupBy("day", "mark").count().where(F.col("count") > block_rows)
+        .select("day", "mark", F.ceil(F.col("count") / block_rows).cast("int").alias("blocks")), "name-blocks"),
+        BROADCAST_MAX_TRIGRAM_ROWS)
+    last = F.coalesce("blocks", F.lit(1)) - 1
+    dealt = (marked(names).join(blocks, ["day", "mark"], "left")
+             .withColumn("own", F.pmod(F.xxhash64("node"), last + 1).cast("int"))
+             .withColumn("met", F.explode(F.sequence(F.lit(0), last)))
+             .select("day", "mark", F.least("own", "met").alias("i"), F.greatest("own", "met").alias("j"),
+                     "own", "node", "form", "square", "bits"))
+    # Both sides are the same rows, so they are dealt out once.  Names go with them: a pair is
+    # compared where it meets, and only similar ones are passed on.  They are many more rows than
+    # their source suggests, hence the hint not to broadcast them.
+    one, other = (dealt.select("day", "mark", "i", "j", *[
+        F.col(c).alias(f"{k}_{c}") for c in ("own", "node", "form", "square", "bits")]) for k in "ab")
+    # Every bit that only one name has stands for a trigram that the other lacks.  What is left of
+    # both bounds the similarity, so most pairs need no comparison of their trigrams.
+    left = [F.expr(f"1 - bit_count({k}_bits & ~{o}_bits) / {k}_square") for k, o in ("ab", "ba")]
+    possible = left[0] * left[1] >= limit * limit
+    score = _dot(trigrams("a_form"), trigrams("b_form")) / (F.sqrt("a_square") * F.sqrt("b_square"))
+    return (one.hint("merge").join(other, ["day", "mark", "i", "j"]).where("a_node < b_node and (a_own != b_own or i = j)")
+            .where(F.when(possible, F.round(score, SCORE_DECIMALS) > limit))
+            .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct())
 
 
 def link_patients(patients: DataFrame, limit: float = SIMILARITY, block_rows: int = BLOCK_ROWS) -> DataFrame:

@@ -89,3 +89,12 @@ def test_each_record_of_a_known_patient_counts_once(spark, tiny):
     known = read_table(spark, tiny, "patient").select("id").distinct().withColumnRenamed("id", "patient_id")
     assert list(merged) == [read_table(spark, tiny, name).join(known, "patient_id").select("id").distinct().count()
                             for name in patients.VISITS.values()]
+
+
+def test_names_are_compared_where_they_meet(spark):
+    names = spark.createDataFrame([(1, DAY.date(), " ana lopes "), (2, DAY.date(), " ana lopez "), (3, DAY.date(), " bo ")],
+                                  "node long, day date, form string")
+    pairs = linkage.similar_names(names)
+    assert [tuple(p) for p in pairs.collect()] == [(1, 2)]
+    # No further join brings the names to each pair.
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().count("Join Inner") == 1
