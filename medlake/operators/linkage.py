@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -143,12 +144,14 @@ def merge_patients(patients: DataFrame, persons: DataFrame, clinical: dict[str,
     merged = records.groupBy("person_id").agg(
         *[F.max_by(c, F.when(F.col(c).isNotNull(), newest)).alias(c) for c in usable],
         F.count("*").alias("records"), F.count_distinct("source_name").alias("sources"))
-    for column, table in clinical.items():
-        # Counted per patient first, so a patient with very many records is one row in the join.
-        counts = latest_versions(table, ["patient_id"]).groupBy(F.col("patient_id").alias("id")).agg(F.count("*").alias("n"))
-        counts = counts.join(of, "id").groupBy("person_id").agg(F.sum("n").alias(column))
-        merged = merged.join(counts, "person_id", "left").withColumn(column, F.coalesce(column, F.lit(0).cast("long")))
-    return merged
+    if not clinical:
+        return merged
+    visits = reduce(DataFrame.union, [latest_versions(table, ["patient_id"]).select(
+        F.col("patient_id").alias("id"), F.lit(column).alias("kind")) for column, table in clinical.items()])
+    # Counted per patient first, so a patient with very many records is one row in the join.
+    counts = visits.groupBy("id").agg(*[F.count_if(F.col("kind") == column).alias(column) for column in clinical])
+    counts = counts.join(of, "id").groupBy("person_id").agg(*[F.sum(column).alias(column) for column in clinical])
+    return merged.join(counts, "person_id", "left").fillna(0, list(clinical))
 
 
 def with_person_ids(records: DataFrame, persons: DataFrame) -> DataFrame:

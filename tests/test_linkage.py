@@ -98,3 +98,12 @@ def test_names_are_compared_where_they_meet(spark):
     assert [tuple(p) for p in pairs.collect()] == [(1, 2)]
     # No further join brings the names to each pair.
     assert pairs._jdf.queryExecution().optimizedPlan().toString().count("Join Inner") == 1
+
+
+def test_visits_of_all_tables_are_joined_once(spark, tiny):
+    people = read_table(spark, tiny, "patient")
+    persons = people.selectExpr("id", "id as person_id").distinct()
+    tables = {column: read_table(spark, tiny, name) for column, name in patients.VISITS.items()}
+    joins = [linkage.merge_patients(people, persons, some)._jdf.queryExecution().optimizedPlan().toString().count("Join ")
+             for some in ({"evaluations": tables["evaluations"]}, tables)]
+    assert joins[0] == joins[1]
